@@ -78,43 +78,54 @@ def _with_key(args: DataFrame) -> DataFrame:
     )
 
 
-def term_routes(terms: DataFrame, neighborhoods: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route of each distinct term, and the neighbourhood codes of each term.
+def profile_texts(profiles: DataFrame) -> DataFrame:
+    """One row per profile and searchable field: camis and the upper-cased text."""
+    return profiles.select(
+        "camis", F.explode(F.array(*[F.upper(F.col(f)) for f in TEXT_FIELDS])).alias("text")
+    )
+
+
+def term_routes(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """``(term, route, code)`` for each distinct term, written as a checkpoint.
 
-    Returns ``(routes[term, route], codes[term, code])``: 'zip' for an all-digit
-    term, else 'neighborhood' when some name contains it, else 'text'.
+    The route is 'zip' for an all-digit term, else 'neighborhood' when some
+    name contains it (one row per matching code), else 'text' (code null). The
+    table has a row per term and matching code, far fewer rows than requests,
+    and is used three times, so it is computed once.
     """
     distinct = terms.select("term").where(F.col("term").isNotNull()).distinct()
     digits = is_py_digits("term")
     names = neighborhoods.select(F.upper("code").alias("code"), F.upper("name").alias("text"))
     codes = substring_matches(distinct.where(~digits), names, "code")
-    has_code = codes.select("term").distinct().withColumn("_hit", F.lit(True))
-    routes = distinct.join(has_code, "term", "left").select(
+    routed = distinct.join(codes, "term", "left").select(
         "term",
-        F.when(digits, "zip").when(F.col("_hit"), "neighborhood").otherwise("text").alias("route"),
+        F.when(digits, "zip").when(F.col("code").isNotNull(), "neighborhood")
+        .otherwise("text").alias("route"),
+        F.when(~digits, F.col("code")).alias("code"),
     )
-    return routes, codes
+    return routed.checkpoint(eager=True)
 
 
-def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """Distinct ``(term, camis)`` for every term and every profile its route finds."""
-    routes, codes = term_routes(terms, neighborhoods)
+def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: DataFrame,
+                      index: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(term, camis)`` for every term and every profile its route finds.
+
+    ``index`` is the stored q-gram index of the profiles' searchable texts
+    (``camis, gram``); without one it is built on the fly.
+    """
+    routes = term_routes(terms, neighborhoods)
     p = profiles.select("camis", "zipcode", "nta", *TEXT_FIELDS)
 
     zip_terms = routes.where(F.col("route") == "zip").select("term")
     by_zip = zip_terms.join(p.select("camis", F.col("zipcode").alias("term")), "term")
 
-    nbh_terms = routes.where(F.col("route") == "neighborhood").select("term")
-    nbh_codes = codes.join(nbh_terms, "term", "left_semi").select("term", "code")
+    nbh_codes = routes.where(F.col("route") == "neighborhood").select("term", "code")
     by_nbh = nbh_codes.join(p.select("camis", F.upper("nta").alias("code")), "code").select(
         "term", "camis"
     )
 
     text_terms = routes.where(F.col("route") == "text").select("term")
-    fields = p.select(
-        "camis", F.explode(F.array(*[F.upper(F.col(f)) for f in TEXT_FIELDS])).alias("text")
-    )
-    by_text = substring_matches(text_terms, fields, "camis")
+    by_text = substring_matches(text_terms, profile_texts(p), "camis", index=index)
 
     return by_zip.unionByName(by_nbh).unionByName(by_text).distinct()
 
@@ -144,7 +155,8 @@ def _profile_columns(profiles: DataFrame) -> DataFrame:
 
 
 def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                         all_facets: bool = False, limit: int = DEFAULT_LIMIT) -> DataFrame:
+                         all_facets: bool = False, limit: int = DEFAULT_LIMIT,
+                         index: DataFrame | None = None) -> DataFrame:
     """Per request and result restaurant: ``request_id, pos, camis, list_grade`` and marker fields.
 
     ``pos`` is 1 for the lowest camis, null camis last; at most ``limit`` rows
@@ -154,7 +166,7 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
     masks = keyed.groupBy("term").agg(F.collect_set("mask").alias("masks"))
 
     cols = _profile_columns(profiles)
-    found = search_candidates(profiles, keyed.select("term"), neighborhoods)
+    found = search_candidates(profiles, keyed.select("term"), neighborhoods, index)
     searched = join_null_safe(found, cols, ["camis"])
     unsearched = cols.select(F.lit(None).cast("string").alias("term"), *cols.columns)
     candidates = searched.unionByName(unsearched)
@@ -179,17 +191,18 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
 
 
 def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                         all_facets: bool = False, limit: int = DEFAULT_LIMIT) -> DataFrame:
+                         all_facets: bool = False, limit: int = DEFAULT_LIMIT,
+                         index: DataFrame | None = None) -> DataFrame:
     """``request_id, pos, camis, list_grade`` for every logged list request."""
-    return list_request_results(requests, profiles, neighborhoods, all_facets, limit).select(
+    return list_request_results(requests, profiles, neighborhoods, all_facets, limit, index).select(
         "request_id", "pos", "camis", "list_grade"
     )
 
 
 def map_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                      limit: int = DEFAULT_LIMIT) -> DataFrame:
+                      limit: int = DEFAULT_LIMIT, index: DataFrame | None = None) -> DataFrame:
     """Markers per request: results after the cap that have a non-zero position."""
-    r = list_request_results(requests, profiles, neighborhoods, False, limit)
+    r = list_request_results(requests, profiles, neighborhoods, False, limit, index)
     return r.where("placed").select(
         "request_id", "camis", "lat", "lng", F.col("pin_grade").alias("grade"), "color"
     )

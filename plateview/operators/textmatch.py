@@ -42,15 +42,24 @@ def term_grams(term: Column, q: int = GRAM_LENGTH) -> Column:
     return F.array_distinct(out.otherwise(grams(term, q)))
 
 
-def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRAM_LENGTH):
+def text_index(texts: DataFrame, key: str, q: int = GRAM_LENGTH) -> DataFrame:
+    """Distinct ``(key, gram)`` rows: every gram of length 0 to ``q`` of every non-null text."""
+    t = texts.where(F.col("text").isNotNull())
+    return t.select(key, F.explode(text_grams(F.col("text"), q)).alias("gram")).distinct()
+
+
+def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRAM_LENGTH,
+                      index: DataFrame | None = None) -> DataFrame:
     """Distinct ``(term, key)`` pairs where some text of ``key`` contains ``term`` literally.
 
     ``terms`` has a column ``term``; ``texts`` has ``key`` and ``text`` (one row
     per searchable field, already case-folded as the caller wants). Null texts
-    never match. The key may be null; it is compared null-safely.
+    never match. The key may be null; it is compared null-safely. ``index``
+    is a prebuilt ``text_index`` of the same texts, if one is stored.
     """
     t = texts.where(F.col("text").isNotNull()).select(key, "text")
-    index = t.select(key, F.explode(text_grams(F.col("text"), q)).alias("gram")).distinct()
+    if index is None:
+        index = text_index(t, key, q)
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
 
     probes = terms.select("term").distinct().select(

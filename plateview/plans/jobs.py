@@ -408,22 +408,25 @@ def violation_description_label(spark, data_dir, placeholder=L.PLACEHOLDER):
 # Request logs --------------------------------------------------------------
 
 def answer_list_requests(spark, data_dir):
+    s = store(spark, data_dir)
     return bulk.answer_list_requests(
-        list_requests(spark, data_dir), stored_profiles(spark, data_dir),
-        neighborhoods(spark, data_dir),
+        list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
+        index=s.text_index(spark),
     )
 
 
 def answer_full_list_requests(spark, data_dir):
+    s = store(spark, data_dir)
     return bulk.answer_list_requests(
-        list_requests(spark, data_dir), stored_profiles(spark, data_dir),
-        neighborhoods(spark, data_dir), all_facets=True,
+        list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
+        all_facets=True, index=s.text_index(spark),
     )
 
 
 def map_list_requests(spark, data_dir):
-    return bulk.map_list_requests(list_requests(spark, data_dir), stored_profiles(spark, data_dir),
-                                  neighborhoods(spark, data_dir))
+    s = store(spark, data_dir)
+    return bulk.map_list_requests(list_requests(spark, data_dir), s.profiles(spark),
+                                  neighborhoods(spark, data_dir), index=s.text_index(spark))
 
 
 def bounds_list_requests(spark, data_dir):

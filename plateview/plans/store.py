@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from plateview.operators.bulk import profile_texts
 from plateview.operators.profiles import fold_profiles, history_entries
+from plateview.operators.textmatch import text_index
 from plateview.session import scratch_path
 
 
@@ -38,28 +41,50 @@ class ProfileStore:
         """Stored history entries: camis, pos and the nine entry fields."""
         return spark.read.parquet(self.history_path)
 
+    @property
+    def text_index_path(self) -> str:
+        return f"{self.root}/text_index"
 
-def build_store(clean: DataFrame, root: str) -> ProfileStore:
-    """Fold cleaned rows into a new store at ``root`` and return it.
+    def text_index(self, spark: SparkSession) -> DataFrame:
+        """Stored q-gram index of the searchable texts: camis and gram."""
+        return spark.read.parquet(self.text_index_path)
+
+
+def full_text_index(stored_profiles: DataFrame) -> DataFrame:
+    return text_index(profile_texts(stored_profiles), "camis")
+
+
+def write_store(profiles: DataFrame, history: DataFrame, root: str,
+                index_of=full_text_index) -> ProfileStore:
+    """Write a store's tables to the new folder ``root``.
 
-    ``root`` must be a new folder; the store is written, never overwritten in place.
+    ``index_of`` maps the profiles as written to the store's text index, so the
+    index is derived from stored data rather than by recomputing ``profiles``.
     """
     store = ProfileStore(root)
-    (
-        fold_profiles(clean)
-        .sortWithinPartitions("camis")
-        .write.mode("errorifexists")
-        .parquet(store.profiles_path)
-    )
-    (
-        history_entries(clean)
-        .sortWithinPartitions("camis", "pos")
-        .write.mode("errorifexists")
-        .parquet(store.history_path)
+    profiles.sortWithinPartitions("camis").write.mode("errorifexists").parquet(store.profiles_path)
+    history.sortWithinPartitions("camis", "pos").write.mode("errorifexists").parquet(
+        store.history_path
     )
+    stored = profiles.sparkSession.read.parquet(store.profiles_path)
+    index_of(stored).write.mode("errorifexists").parquet(store.text_index_path)
     return store
 
 
+def build_store(clean: DataFrame, root: str) -> ProfileStore:
+    """Fold cleaned rows into a new store at ``root`` and return it.
+
+    The cleaned rows feed two aggregations (profiles and positioned history),
+    so they are kept for the duration of the build; ``root`` must be a new
+    folder, since the store is written, never overwritten in place.
+    """
+    rows = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_store(fold_profiles(rows), history_entries(rows), root)
+    finally:
+        rows.unpersist()
+
+
 _BUILT: dict[tuple, ProfileStore] = {}
 
 
