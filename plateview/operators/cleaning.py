@@ -22,7 +22,7 @@ from plateview.functions.text import (
     nullify_token,
     strip_point_zero,
 )
-from plateview.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from plateview.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 
 CATEGORY_COLUMNS = ("boro", "cuisine", "grade")
 DATE_COLUMNS = ("inspection_date", "grade_date")
@@ -56,8 +56,12 @@ def nullify_missing(rows: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     return rows.withColumns(repl)
 
 
-def _clean_text_fields(tokens=MISSING_TOKENS) -> dict[str, Column]:
-    """Cleaning rules of the raw text columns, as expressions over the raw names."""
+def _clean_text_fields(tokens=MISSING_TOKENS, typed=frozenset()) -> dict[str, Column]:
+    """Cleaning rules of the raw text columns, as expressions over the raw names.
+
+    Columns named in ``typed`` already hold numbers (a loader stored the id as
+    a bigint or coordinates as doubles); they keep their value, NaN aside.
+    """
     t = {c: nullify_token(c, tokens) for c in RAW_COLUMNS}
     out = dict(t)
     out["camis"] = ascii_digits_to_long(t["camis"])
@@ -70,6 +74,8 @@ def _clean_text_fields(tokens=MISSING_TOKENS) -> dict[str, Column]:
     out["score"] = digits_to_int(strip_point_zero(t["score"]))
     out["latitude"] = decimal_to_double(t["latitude"])
     out["longitude"] = decimal_to_double(t["longitude"])
+    for c in typed:
+        out[c] = nullify_nan(c) if c in ("latitude", "longitude") else F.col(c)
     return out
 
 
@@ -81,8 +87,13 @@ def clean_inspections(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     ZIP code, phone and score lose a trailing '.0' and the score becomes an int;
     coordinates become doubles when they are decimal numbers.
     """
-    rules = _clean_text_fields(tokens)
-    return raw.select(*[rules[c].alias(c) for c in CLEAN_COLUMNS])
+    kinds = {f.name: f.dataType for f in raw.schema.fields}
+    typed = frozenset(
+        c for c in ("camis", "latitude", "longitude")
+        if c in kinds and not isinstance(kinds[c], StringType)
+    )
+    rules = _clean_text_fields(tokens, typed)
+    return raw.select(*[rules[c].cast(CLEAN_SCHEMA[c].dataType).alias(c) for c in CLEAN_COLUMNS])
 
 
 def zipcode_text(docs: DataFrame) -> DataFrame:
