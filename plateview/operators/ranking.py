@@ -15,17 +15,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from plateview.session import shuffle_partitions
 
 _PID = "_range_part"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
+def _null_free_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add, per group column, a null flag and a null-free value.
+
+    Plain equality on these keys equals null-safe equality on the originals, so
+    the window and the join on them share one hash partitioning (a null-safe
+    condition would hash different expressions and shuffle the rows again).
+    """
+    keys = []
     for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+        kind = df.schema[c].dataType
+        filler = F.lit("") if isinstance(kind, StringType) else F.lit(0).cast(kind)
+        df = df.withColumns({f"_n_{c}": F.col(c).isNull(), f"_v_{c}": F.coalesce(F.col(c), filler)})
+        keys += [f"_n_{c}", f"_v_{c}"]
+    return df, keys
 
 
 def ordinal_positions(
@@ -42,7 +52,8 @@ def ordinal_positions(
     ``F.col('d').desc_nulls_last()``) that must order the rows of a group
     totally; fold exact duplicates into ``weight`` first. With weight 1 the
     result is the row number, and over distinct keys it is the dense rank. An
-    empty ``group_cols`` numbers the whole frame.
+    empty ``group_cols`` numbers the whole frame; null group values form a
+    group of their own.
 
     The range-partitioned rows are written as a reliable checkpoint in the
     session's checkpoint folder, so the partition number each row received is
@@ -53,14 +64,14 @@ def ordinal_positions(
     w = F.col(weight) if weight else F.lit(1)
     sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
 
+    keyed, gkeys = _null_free_keys(df.withColumn("_w", w.cast("long")), group_cols)
     ranged = (
-        df.withColumn("_w", w.cast("long"))
-        .repartitionByRange(n, *sort_keys)
+        keyed.repartitionByRange(n, *sort_keys)
         .withColumn(_PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )
 
-    slice_keys = [_PID, *group_cols]
+    slice_keys = [_PID, *gkeys]
     local = Window.partitionBy(*slice_keys).orderBy(*order)
     with_local = ranged.withColumn(
         "_before",
@@ -70,7 +81,7 @@ def ordinal_positions(
     )
 
     totals = ranged.groupBy(*slice_keys).agg(F.sum("_w").alias("_slice_total"))
-    across = Window.partitionBy(*group_cols).orderBy(_PID) if group_cols else Window.orderBy(_PID)
+    across = Window.partitionBy(*gkeys).orderBy(_PID) if gkeys else Window.orderBy(_PID)
     offsets = totals.withColumn(
         "_offset",
         F.coalesce(
@@ -79,8 +90,5 @@ def ordinal_positions(
         ),
     ).drop("_slice_total")
 
-    joined = with_local.join(offsets, _null_safe_on(with_local, offsets, slice_keys), "inner")
-    keep = [with_local[c] for c in df.columns]
-    return joined.select(
-        *keep, (offsets["_offset"] + with_local["_before"] + 1).alias(out)
-    )
+    joined = with_local.join(offsets, slice_keys, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_before") + 1).alias(out))

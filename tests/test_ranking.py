@@ -1,5 +1,7 @@
 """Range-partitioned ordinal positions agree with a plain window, hot groups included."""
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def test_positions_match_row_number_with_a_hot_group(spark):
     got = ordinal_positions(rows, ["g"], order, num_partitions=16)
     w = Window.partitionBy("g").orderBy(*order)
     want = rows.withColumn("pos", F.row_number().over(w))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert got.where(F.col("g").isNull()).count() > 0
 
 
 def test_weights_give_start_positions_and_no_group_numbers_everything(spark):
