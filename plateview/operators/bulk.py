@@ -107,11 +107,12 @@ def term_routes(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
 
 def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: DataFrame,
-                      index: DataFrame | None = None) -> DataFrame:
+                      index=None) -> DataFrame:
     """Distinct ``(term, camis)`` for every term and every profile its route finds.
 
-    ``index`` is the stored q-gram index of the profiles' searchable texts
-    (``camis, gram``); without one it is built on the fly.
+    ``index`` is the stored q-gram index of the profiles' searchable texts as
+    a pair ``(index[camis, gram], freq[gram, df])``; without one it is built on
+    the fly.
     """
     routes = term_routes(terms, neighborhoods)
     p = profiles.select("camis", "zipcode", "nta", *TEXT_FIELDS)
@@ -125,7 +126,8 @@ def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: Data
     )
 
     text_terms = routes.where(F.col("route") == "text").select("term")
-    by_text = substring_matches(text_terms, profile_texts(p), "camis", index=index)
+    grams, freq = index if index is not None else (None, None)
+    by_text = substring_matches(text_terms, profile_texts(p), "camis", index=grams, freq=freq)
 
     return by_zip.unionByName(by_nbh).unionByName(by_text).distinct()
 
@@ -156,7 +158,7 @@ def _profile_columns(profiles: DataFrame) -> DataFrame:
 
 def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
                          all_facets: bool = False, limit: int = DEFAULT_LIMIT,
-                         index: DataFrame | None = None) -> DataFrame:
+                         index=None) -> DataFrame:
     """Per request and result restaurant: ``request_id, pos, camis, list_grade`` and marker fields.
 
     ``pos`` is 1 for the lowest camis, null camis last; at most ``limit`` rows
@@ -192,7 +194,7 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
 
 def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
                          all_facets: bool = False, limit: int = DEFAULT_LIMIT,
-                         index: DataFrame | None = None) -> DataFrame:
+                         index=None) -> DataFrame:
     """``request_id, pos, camis, list_grade`` for every logged list request."""
     return list_request_results(requests, profiles, neighborhoods, all_facets, limit, index).select(
         "request_id", "pos", "camis", "list_grade"
@@ -200,7 +202,7 @@ def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods
 
 
 def map_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                      limit: int = DEFAULT_LIMIT, index: DataFrame | None = None) -> DataFrame:
+                      limit: int = DEFAULT_LIMIT, index=None) -> DataFrame:
     """Markers per request: results after the cap that have a non-zero position."""
     r = list_request_results(requests, profiles, neighborhoods, False, limit, index)
     return r.where("placed").select(

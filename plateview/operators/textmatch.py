@@ -48,19 +48,26 @@ def text_index(texts: DataFrame, key: str, q: int = GRAM_LENGTH) -> DataFrame:
     return t.select(key, F.explode(text_grams(F.col("text"), q)).alias("gram")).distinct()
 
 
+def gram_frequencies(index: DataFrame) -> DataFrame:
+    """``(gram, df)``: in how many keys each gram of a ``text_index`` occurs."""
+    return index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+
+
 def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRAM_LENGTH,
-                      index: DataFrame | None = None) -> DataFrame:
+                      index: DataFrame | None = None, freq: DataFrame | None = None) -> DataFrame:
     """Distinct ``(term, key)`` pairs where some text of ``key`` contains ``term`` literally.
 
     ``terms`` has a column ``term``; ``texts`` has ``key`` and ``text`` (one row
     per searchable field, already case-folded as the caller wants). Null texts
     never match. The key may be null; it is compared null-safely. ``index``
-    is a prebuilt ``text_index`` of the same texts, if one is stored.
+    is a prebuilt ``text_index`` of the same texts and ``freq`` its
+    ``gram_frequencies``, if they are stored.
     """
     t = texts.where(F.col("text").isNotNull()).select(key, "text")
     if index is None:
         index = text_index(t, key, q)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    if freq is None:
+        freq = gram_frequencies(index)
 
     probes = terms.select("term").distinct().select(
         "term", F.explode(term_grams(F.col("term"), q)).alias("gram")

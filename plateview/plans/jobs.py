@@ -411,7 +411,7 @@ def answer_list_requests(spark, data_dir):
     s = store(spark, data_dir)
     return bulk.answer_list_requests(
         list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
-        index=s.text_index(spark),
+        index=s.search_index(spark),
     )
 
 
@@ -419,14 +419,14 @@ def answer_full_list_requests(spark, data_dir):
     s = store(spark, data_dir)
     return bulk.answer_list_requests(
         list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
-        all_facets=True, index=s.text_index(spark),
+        all_facets=True, index=s.search_index(spark),
     )
 
 
 def map_list_requests(spark, data_dir):
     s = store(spark, data_dir)
     return bulk.map_list_requests(list_requests(spark, data_dir), s.profiles(spark),
-                                  neighborhoods(spark, data_dir), index=s.text_index(spark))
+                                  neighborhoods(spark, data_dir), index=s.search_index(spark))
 
 
 def bounds_list_requests(spark, data_dir):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateview.operators.bulk import profile_texts
 from plateview.operators.profiles import fold_profiles, history_entries
-from plateview.operators.textmatch import text_index
+from plateview.operators.textmatch import gram_frequencies, text_index
 from plateview.session import scratch_path
 
 
@@ -49,6 +49,14 @@ class ProfileStore:
         """Stored q-gram index of the searchable texts: camis and gram."""
         return spark.read.parquet(self.text_index_path)
 
+    @property
+    def gram_freq_path(self) -> str:
+        return f"{self.root}/gram_freq"
+
+    def search_index(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The text index and its gram frequencies, as bulk search probes them."""
+        return self.text_index(spark), spark.read.parquet(self.gram_freq_path)
+
 
 def full_text_index(stored_profiles: DataFrame) -> DataFrame:
     return text_index(profile_texts(stored_profiles), "camis")
@@ -66,8 +74,12 @@ def write_store(profiles: DataFrame, history: DataFrame, root: str,
     history.sortWithinPartitions("camis", "pos").write.mode("errorifexists").parquet(
         store.history_path
     )
-    stored = profiles.sparkSession.read.parquet(store.profiles_path)
+    spark = profiles.sparkSession
+    stored = spark.read.parquet(store.profiles_path)
     index_of(stored).write.mode("errorifexists").parquet(store.text_index_path)
+    gram_frequencies(store.text_index(spark)).write.mode("errorifexists").parquet(
+        store.gram_freq_path
+    )
     return store
 
 

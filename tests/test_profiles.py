@@ -93,3 +93,20 @@ def test_partitioned_profiles_round_trip_and_prune(spark, odd):
 
 def test_history_fields_order_is_recency_order():
     assert HISTORY_FIELDS[:2] == ["inspection_date", "grade_date"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profiles_from_documents_match_reference(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    con = duck(data_dir)
+    docs = (SQL_DIR / "queries" / "read_stored_documents.sql").read_text()
+    profiles = (SQL_DIR / "profiles.sql").read_text()
+    history = (SQL_DIR / "history.sql").read_text()
+    prefix = f"WITH clean AS ({docs}), profiles AS ({profiles}), history AS ({history}) "
+    built = jobs.build_profiles_from_documents(spark, data_dir)
+    _, want = duck_rows(con, prefix + f"SELECT {', '.join(SCALARS)} FROM profiles")
+    got = spark_rows(built.select(*SCALARS))
+    assert got == want, diff(got, want)
+    _, want_h = duck_rows(con, prefix + "SELECT * FROM history")
+    got_h = spark_rows(explode_profile_history(built))
+    assert got_h == want_h, diff(got_h, want_h)
