@@ -7,10 +7,11 @@ is the ``max`` of the history entries that have one. These aggregates combine
 map-side, so a hot restaurant is reduced in every input task before the
 shuffle and the result never depends on input order or partitioning.
 
-The nested ``violations`` array is the one value that is as large as the
-restaurant's row count; the exploded history (``history_entries``) gives the
-same entries with their list positions without ever gathering a restaurant's
-rows into one task.
+The nested ``violations`` array is the one value as large as the
+restaurant's row count, so it is not part of the fold: the exploded history
+(``history_entries``) holds the same entries with their list positions,
+computed without gathering a restaurant's rows into one task, and
+``nest_history`` builds the array only where an output asks for it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from plateview.operators.cleaning import recency_key
 from plateview.operators.ranking import ordinal_positions
 from plateview.schema import ATTRIBUTE_COLUMNS, HISTORY_FIELDS, PROFILE_COLUMNS
+from plateview.session import join_null_safe
 
 
 def history_entry(prefix: str = "") -> Column:
@@ -42,8 +44,9 @@ def fold_state(clean: DataFrame) -> DataFrame:
     ``_newest`` is the newest row's (dates, attributes) struct, ``_graded`` and
     ``_grade_dated`` the first entries with a grade and with a grade date,
     ``_list`` the graded entry with the newest grade date, ``latest`` the first
-    dated entry; with ``history_size`` and ``violations`` these combine across
-    batches (``merge_states``) exactly as over the union of the rows.
+    dated entry; with ``history_size`` these combine across batches
+    (``merge_states``) exactly as over the union of the rows. Every one is a
+    bounded value, so no restaurant's rows are ever gathered in one place.
     """
     entry = history_entry()
     newest_key = F.struct("inspection_date", "grade_date", *ATTRIBUTE_COLUMNS)
@@ -57,7 +60,6 @@ def fold_state(clean: DataFrame) -> DataFrame:
         ),
         F.max(F.when(F.col("inspection_date").isNotNull(), entry)).alias("latest"),
         F.count(F.lit(1)).cast("int").alias("history_size"),
-        F.sort_array(F.collect_list(entry), asc=False).alias("violations"),
     )
 
 
@@ -66,17 +68,19 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy("camis").agg(
         *[F.max(c).alias(c) for c in [*STATE_COLUMNS, "latest"]],
         F.sum("history_size").cast("int").alias("history_size"),
-        F.sort_array(F.flatten(F.collect_list("violations")), asc=False).alias("violations"),
     )
 
 
+SCALAR_COLUMNS = [c for c in PROFILE_COLUMNS if c != "violations"]
+
+
 def finalize_state(state: DataFrame) -> DataFrame:
-    """Profile columns plus ``list_grade``, ``latest``, ``history_size`` and the state."""
+    """Profile scalars plus ``list_grade``, ``latest``, ``history_size`` and the state."""
     attrs = {c: F.col(f"_newest.{c}") for c in ATTRIBUTE_COLUMNS}
     attrs["grade"] = F.col("_graded.grade")
     attrs["grade_date"] = F.col("_grade_dated.grade_date")
     return state.select(
-        *[(attrs[c] if c in attrs else F.col(c)).alias(c) for c in PROFILE_COLUMNS],
+        *[(attrs[c] if c in attrs else F.col(c)).alias(c) for c in SCALAR_COLUMNS],
         F.col("_list.e.grade").alias("list_grade"),
         "latest",
         "history_size",
@@ -85,22 +89,35 @@ def finalize_state(state: DataFrame) -> DataFrame:
 
 
 def fold_profiles(clean: DataFrame) -> DataFrame:
-    """One row per camis (null included) with the profile and its derived values.
+    """One row per camis (null included) with the profile scalars and derived values.
 
-    Columns: the profile (``PROFILE_COLUMNS``) plus ``list_grade`` (grade of the
-    graded entry with the newest grade date), ``latest`` (the entry of the most
-    recent dated inspection, or null), ``history_size`` and the merge state.
+    Columns: the profile without its history (``SCALAR_COLUMNS``) plus
+    ``list_grade`` (grade of the graded entry with the newest grade date),
+    ``latest`` (the entry of the most recent dated inspection, or null),
+    ``history_size`` and the merge state.
     """
     return finalize_state(fold_state(clean))
 
 
-def profile_columns(profiles: DataFrame) -> DataFrame:
-    return profiles.select(*PROFILE_COLUMNS)
+def nest_history(profiles: DataFrame, history: DataFrame, entry=None, out: str = "violations"):
+    """Attach to each profile its history entries as one array in list order.
+
+    ``history`` holds camis, pos and the entry fields; ``entry`` maps a history
+    row to the array element (default: the nine-field entry). The array of a
+    restaurant is one value, so it is gathered in one task: restrict both
+    inputs to the restaurants wanted before nesting.
+    """
+    element = entry if entry is not None else history_entry()
+    arrays = history.groupBy("camis").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("pos").alias("p"), element.alias("e"))))
+        .alias("_entries")
+    ).select("camis", F.transform("_entries", lambda x: x["e"]).alias(out))
+    return join_null_safe(profiles, arrays, ["camis"], "left")
 
 
 def build_profiles(clean: DataFrame) -> DataFrame:
     """Profiles with exactly the public columns: attributes, grade, grade date, history."""
-    return profile_columns(fold_profiles(clean))
+    return nest_history(fold_profiles(clean), history_entries(clean)).select(*PROFILE_COLUMNS)
 
 
 def history_entries(clean: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -132,8 +149,8 @@ def latest_known_grade(profiles: DataFrame) -> DataFrame:
     return profiles.select("camis", "grade", "grade_date")
 
 
-def collect_history(profiles: DataFrame) -> DataFrame:
-    return profiles.select(
+def collect_history(nested: DataFrame) -> DataFrame:
+    return nested.select(
         "camis", F.size("violations").cast("int").alias("history_size"), "violations"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plateview.functions import labels as L
 from plateview.functions.dates import format_day_first, format_iso
 from plateview.operators import geo, search
-from plateview.operators.profiles import overlay_columns
+from plateview.operators.profiles import nest_history, overlay_columns
 from plateview.schema import HISTORY_FIELDS
 
 LIST_COLUMNS = [
@@ -78,23 +78,18 @@ def map_layer(profiles: DataFrame, neighborhoods: DataFrame, borough=None, cuisi
     return m, geo.map_bounds(m)
 
 
-def format_list_dates(profiles: DataFrame) -> DataFrame:
-    """Every date of a list result as dd-MM-yyyy text, nested history dates included."""
-    return profiles.select(
-        "camis",
+def format_list_dates(profiles: DataFrame, history: DataFrame) -> DataFrame:
+    """Every date of a list result as dd-MM-yyyy text, history dates nested in list order."""
+    dates = F.struct(
+        format_day_first("inspection_date").alias("inspection_date"),
         format_day_first("grade_date").alias("grade_date"),
-        F.transform(
-            "violations",
-            lambda v: F.struct(
-                format_day_first(v["inspection_date"]).alias("inspection_date"),
-                format_day_first(v["grade_date"]).alias("grade_date"),
-            ),
-        ).alias("dates"),
     )
+    top = profiles.select("camis", format_day_first("grade_date").alias("grade_date"))
+    return nest_history(top, history, entry=dates, out="dates")
 
 
 def result_json(profiles: DataFrame) -> DataFrame:
-    """One JSON record per stored profile as the list serialises it.
+    """One JSON record per profile (with its nested history) as the list serialises it.
 
     The grade is the list grade; dates are dd-MM-yyyy text at top level and in
     every history entry; nulls are written, not omitted.

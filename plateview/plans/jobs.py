@@ -134,14 +134,14 @@ def valid_markers(spark, data_dir):
 def build_profiles_from_documents(spark, data_dir):
     key = table_path(data_dir, "stored_documents")
     s = store_for(spark, key, lambda: read_stored_documents(spark, data_dir))
-    return s.profiles(spark).select(*PROFILE_COLUMNS)
+    return s.nested(spark).select(*PROFILE_COLUMNS)
 
 
 # Profiles ------------------------------------------------------------------
 
 def build_profiles(spark, data_dir):
-    """Fold the feed into the stored profile table and read it back."""
-    return stored_profiles(spark, data_dir).select(*PROFILE_COLUMNS)
+    """Fold the feed into the stored profile tables and read them back, history nested."""
+    return store(spark, data_dir).nested(spark).select(*PROFILE_COLUMNS)
 
 
 def latest_attributes(spark, data_dir):
@@ -153,7 +153,7 @@ def latest_known_grade(spark, data_dir):
 
 
 def collect_history(spark, data_dir):
-    return P.collect_history(stored_profiles(spark, data_dir))
+    return P.collect_history(store(spark, data_dir).nested(spark))
 
 
 def list_grade(spark, data_dir):
@@ -181,7 +181,7 @@ def manhattan_grade_a(spark, data_dir, borough="Manhattan", grade="A"):
 
 
 def detail_columns(spark, data_dir):
-    return stored_profiles(spark, data_dir).select(*DETAIL_COLUMNS)
+    return store(spark, data_dir).nested(spark).select(*DETAIL_COLUMNS)
 
 
 def explode_history(spark, data_dir):
@@ -259,9 +259,10 @@ def filter_zipcode(spark, data_dir, zipcode="11215"):
 
 
 def lookup_restaurant(spark, data_dir, camis="30075123"):
-    return search.lookup_restaurant(stored_profiles(spark, data_dir), camis).select(
-        *PROFILE_COLUMNS
-    )
+    """The profile of one restaurant with its history, found by the id text."""
+    s = store(spark, data_dir)
+    found = search.lookup_restaurant(s.profiles(spark), camis)
+    return s.nested(spark, ids=found).select(*PROFILE_COLUMNS)
 
 
 # The list and its map ------------------------------------------------------
@@ -291,8 +292,7 @@ def map_bounds(spark, data_dir, **kwargs):
 
 def export_results_json(spark, data_dir, **kwargs):
     listed = find_restaurants(spark, data_dir, **kwargs).select("camis")
-    p = stored_profiles(spark, data_dir)
-    return api.result_json(p.join(listed, "camis", "left_semi"))
+    return api.result_json(store(spark, data_dir).nested(spark, ids=listed))
 
 
 def export_pins_json(spark, data_dir, **kwargs):
@@ -300,7 +300,8 @@ def export_pins_json(spark, data_dir, **kwargs):
 
 
 def format_list_dates(spark, data_dir):
-    return api.format_list_dates(stored_profiles(spark, data_dir))
+    s = store(spark, data_dir)
+    return api.format_list_dates(s.profiles(spark), s.history(spark))
 
 
 def format_detail_dates(spark, data_dir):
@@ -456,11 +457,11 @@ def refresh_profiles(spark, data_dir, cutoff="2026-07-01 00:00:00"):
     table = VersionedProfiles(spark, scratch_path(spark, "versioned"))
     table.create(cleaning.clean_inspections(raw.where(F.col("loaded_at") < t)))
     merged = table.apply(cleaning.clean_inspections(raw.where(F.col("loaded_at") >= t)))
-    return merged.profiles(spark).select(*PROFILE_COLUMNS)
+    return merged.nested(spark).select(*PROFILE_COLUMNS)
 
 
 def write_profiles_by_borough(spark, data_dir):
     """Store profiles partitioned by borough in a new folder and read them back."""
     target = scratch_path(spark, "by-borough")
-    maintenance.write_profiles_by_borough(stored_profiles(spark, data_dir), target)
+    maintenance.write_profiles_by_borough(store(spark, data_dir).nested(spark), target)
     return maintenance.read_profiles_by_borough(spark, target)

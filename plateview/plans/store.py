@@ -14,14 +14,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from plateview.operators.bulk import profile_texts
-from plateview.operators.profiles import fold_profiles, history_entries
+from plateview.operators.profiles import fold_profiles, history_entries, nest_history
 from plateview.operators.textmatch import gram_frequencies, text_index
-from plateview.session import scratch_path
+from plateview.session import join_null_safe, scratch_path
 
 
 @dataclass(frozen=True)
 class ProfileStore:
-    """Location of a built store: ``root/profiles`` and ``root/history``."""
+    """Location of a built store.
+
+    ``root/profiles`` holds one row of scalars per restaurant, ``root/history``
+    one row per history entry with its list position, and ``root/text_index``
+    with ``root/gram_freq`` the q-gram index of the searchable texts.
+    """
 
     root: str
 
@@ -41,6 +46,19 @@ class ProfileStore:
         """Stored history entries: camis, pos and the nine entry fields."""
         return spark.read.parquet(self.history_path)
 
+    def nested(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
+        """Profiles with their ``violations`` array, for the restaurants in ``ids`` if given.
+
+        Restricting to ``ids`` (a frame with a camis column) happens before the
+        arrays are gathered, so only the wanted restaurants are assembled.
+        """
+        profiles, history = self.profiles(spark), self.history(spark)
+        if ids is not None:
+            keys = ids.select("camis").distinct()
+            profiles = join_null_safe(profiles, keys, ["camis"], "left_semi")
+            history = join_null_safe(history, keys, ["camis"], "left_semi")
+        return nest_history(profiles, history)
+
     @property
     def text_index_path(self) -> str:
         return f"{self.root}/text_index"

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateview.operators import bulk, cleaning, geo, search
-from plateview.operators.profiles import explode_profile_history, fold_profiles
+from plateview.operators.profiles import (
+    explode_profile_history,
+    fold_profiles,
+    history_entries,
+    nest_history,
+)
 from plateview.plans import api
 from plateview.plans.ingest import ingest_inspections
 from plateview.sources.csv_source import read_inspections_csv
@@ -56,7 +61,7 @@ def nbh(spark):
 @pytest.fixture(scope="module")
 def profiles(spark, csv_path):
     rows = cleaning.clean_inspections(read_inspections_csv(spark, csv_path))
-    return fold_profiles(rows).cache()
+    return nest_history(fold_profiles(rows), history_entries(rows)).cache()
 
 
 def by_camis(df, col):

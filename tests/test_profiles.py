@@ -74,7 +74,7 @@ def test_applying_the_same_rows_twice_changes_nothing(spark, odd):
     once = table.apply(later)
     again = table.apply(later)
     assert once.root == again.root
-    got = spark_rows(again.profiles(spark).select(*PROFILE_COLUMNS))
+    got = spark_rows(again.nested(spark).select(*PROFILE_COLUMNS))
     assert got == spark_rows(jobs.build_profiles(spark, odd))
 
 
