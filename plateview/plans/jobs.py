@@ -66,7 +66,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def store(spark: SparkSession, data_dir: str) -> ProfileStore:
     """The profile store of ``inspection_rows`` in ``data_dir``, built on first use."""
     return store_for(spark, table_path(data_dir, "inspection_rows"),
-                     lambda: clean_rows(spark, data_dir))
+                     lambda: clean_rows(spark, data_dir), with_index=True)
 
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

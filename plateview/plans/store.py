@@ -1,4 +1,4 @@
-"""The profile store: profiles and their exploded history, built once and read by every query.
+"""The profile store: profiles, their positioned history and a search index.
 
 Building profiles is the one expensive step (a shuffle of every row by
 restaurant id); list, map and detail queries then read the stored tables,
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plateview.operators.bulk import profile_texts
 from plateview.operators.profiles import fold_profiles, history_entries, nest_history
 from plateview.operators.textmatch import gram_frequencies, text_index
-from plateview.session import join_null_safe, scratch_path
+from plateview.session import join_null_safe, path_exists, scratch_path
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,14 @@ class ProfileStore:
     def history_path(self) -> str:
         return f"{self.root}/history"
 
+    @property
+    def text_index_path(self) -> str:
+        return f"{self.root}/text_index"
+
+    @property
+    def gram_freq_path(self) -> str:
+        return f"{self.root}/gram_freq"
+
     def profiles(self, spark: SparkSession) -> DataFrame:
         """Stored profiles with ``list_grade``, ``latest`` and ``history_size``."""
         return spark.read.parquet(self.profiles_path)
@@ -59,20 +67,17 @@ class ProfileStore:
             history = join_null_safe(history, keys, ["camis"], "left_semi")
         return nest_history(profiles, history)
 
-    @property
-    def text_index_path(self) -> str:
-        return f"{self.root}/text_index"
-
     def text_index(self, spark: SparkSession) -> DataFrame:
         """Stored q-gram index of the searchable texts: camis and gram."""
         return spark.read.parquet(self.text_index_path)
 
-    @property
-    def gram_freq_path(self) -> str:
-        return f"{self.root}/gram_freq"
+    def has_search_index(self, spark: SparkSession) -> bool:
+        return path_exists(spark, f"{self.gram_freq_path}/_SUCCESS")
 
     def search_index(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The text index and its gram frequencies, as bulk search probes them."""
+        """The text index and its gram frequencies, built on first use if missing."""
+        if not self.has_search_index(spark):
+            write_search_index(spark, self, full_text_index(self.profiles(spark)))
         return self.text_index(spark), spark.read.parquet(self.gram_freq_path)
 
 
@@ -80,37 +85,53 @@ def full_text_index(stored_profiles: DataFrame) -> DataFrame:
     return text_index(profile_texts(stored_profiles), "camis")
 
 
-def write_store(profiles: DataFrame, history: DataFrame, root: str,
-                index_of=full_text_index) -> ProfileStore:
+def write_search_index(spark: SparkSession, store: ProfileStore, index: DataFrame) -> None:
+    index.write.mode("errorifexists").parquet(store.text_index_path)
+    gram_frequencies(store.text_index(spark)).write.mode("errorifexists").parquet(
+        store.gram_freq_path
+    )
+
+
+def write_store(profiles: DataFrame, history: DataFrame, root: str, index_of=None) -> ProfileStore:
     """Write a store's tables to the new folder ``root``.
 
-    ``index_of`` maps the profiles as written to the store's text index, so the
-    index is derived from stored data rather than by recomputing ``profiles``.
+    ``index_of``, when given, maps the profiles as written to the store's text
+    index, so the index is derived from stored data rather than by recomputing
+    ``profiles``; without it the index is built on the first search.
     """
     store = ProfileStore(root)
     profiles.sortWithinPartitions("camis").write.mode("errorifexists").parquet(store.profiles_path)
     history.sortWithinPartitions("camis", "pos").write.mode("errorifexists").parquet(
         store.history_path
     )
-    spark = profiles.sparkSession
-    stored = spark.read.parquet(store.profiles_path)
-    index_of(stored).write.mode("errorifexists").parquet(store.text_index_path)
-    gram_frequencies(store.text_index(spark)).write.mode("errorifexists").parquet(
-        store.gram_freq_path
-    )
+    if index_of is not None:
+        spark = profiles.sparkSession
+        write_search_index(spark, store, index_of(store.profiles(spark)))
     return store
 
 
-def build_store(clean: DataFrame, root: str) -> ProfileStore:
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows spread over the cluster's cores when the input has fewer splits than that.
+
+    A large input already has many more splits than cores and is left alone;
+    a small one read from a single file would otherwise keep the map side of
+    both aggregations in one or two tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def build_store(clean: DataFrame, root: str, with_index: bool = False) -> ProfileStore:
     """Fold cleaned rows into a new store at ``root`` and return it.
 
     The cleaned rows feed two aggregations (profiles and positioned history),
     so they are kept for the duration of the build; ``root`` must be a new
     folder, since the store is written, never overwritten in place.
     """
-    rows = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _spread(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_store(fold_profiles(rows), history_entries(rows), root)
+        index_of = full_text_index if with_index else None
+        return write_store(fold_profiles(rows), history_entries(rows), root, index_of)
     finally:
         rows.unpersist()
 
@@ -133,7 +154,7 @@ def _input_signature(path: str) -> tuple:
     return (path,)
 
 
-def store_for(spark: SparkSession, key: str, clean_rows) -> ProfileStore:
+def store_for(spark: SparkSession, key: str, clean_rows, with_index: bool = False) -> ProfileStore:
     """The store built from the input at ``key``, building it on first use in this session.
 
     ``clean_rows`` is a zero-argument callable returning the cleaned rows; it is
@@ -142,6 +163,6 @@ def store_for(spark: SparkSession, key: str, clean_rows) -> ProfileStore:
     sig = (spark.sparkContext.applicationId, _input_signature(key))
     store = _BUILT.get(sig)
     if store is None:
-        store = build_store(clean_rows(), scratch_path(spark, "store"))
+        store = build_store(clean_rows(), scratch_path(spark, "store"), with_index)
         _BUILT[sig] = store
     return store

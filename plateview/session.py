@@ -75,3 +75,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return out
     return out.drop(*tmp.values())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
