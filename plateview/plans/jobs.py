@@ -12,7 +12,9 @@ folder, and later jobs read that store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateview.functions import labels as L
@@ -450,10 +452,15 @@ def preview_rows(spark, data_dir, n=5):
     return preview(raw_rows(spark, data_dir), n)
 
 
+def utc_instant(text: str) -> Column:
+    """The instant ``text`` ('yyyy-MM-dd HH:mm:ss') names in UTC, whatever the session zone."""
+    return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc))
+
+
 def refresh_profiles(spark, data_dir, cutoff="2026-07-01 00:00:00"):
     """Profiles of rows loaded before ``cutoff`` (UTC), then the later rows upserted."""
     raw = raw_rows(spark, data_dir)
-    t = F.to_timestamp(F.lit(cutoff))
+    t = utc_instant(cutoff)
     table = VersionedProfiles(spark, scratch_path(spark, "versioned"))
     table.create(cleaning.clean_inspections(raw.where(F.col("loaded_at") < t)))
     merged = table.apply(cleaning.clean_inspections(raw.where(F.col("loaded_at") >= t)))
