@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plateview.operators.cleaning import recency_key
 from plateview.operators.ranking import ordinal_positions
 from plateview.schema import ATTRIBUTE_COLUMNS, HISTORY_FIELDS, PROFILE_COLUMNS
-from plateview.session import join_null_safe
+from plateview.session import broadcast_if_small, join_null_safe
 
 
 def history_entry(prefix: str = "") -> Column:
@@ -188,21 +188,19 @@ def recency_order(clean: DataFrame, num_partitions: int | None = None) -> DataFr
     """Cleaned rows newest first, with the dense rank of their (inspection, grade) date pair.
 
     The distinct date pairs are ranked with ``ordinal_positions`` and joined
-    back; the pairs are few (bounded by the calendar), far fewer than rows.
+    back. They are bounded by the calendar, far fewer than rows, so they are
+    broadcast once counted; the rows are never shuffled by a hot pair (such as
+    the placeholder date of restaurants not yet inspected).
     """
     pairs = clean.select("inspection_date", "grade_date").distinct()
     ranked = ordinal_positions(pairs, [], recency_key(), out="recency_rank",
                                num_partitions=num_partitions)
     rows = clean.select("camis", "inspection_date", "grade_date")
-    cond = rows["inspection_date"].eqNullSafe(ranked["inspection_date"]) & rows[
-        "grade_date"
-    ].eqNullSafe(ranked["grade_date"])
-    return (
-        rows.join(ranked, cond, "inner")
-        .select(rows["camis"], rows["inspection_date"], rows["grade_date"],
-                ranked["recency_rank"].cast("long").alias("recency_rank"))
-        .orderBy("recency_rank")
-    )
+    joined = join_null_safe(rows, broadcast_if_small(ranked), ["inspection_date", "grade_date"])
+    return joined.select(
+        "camis", "inspection_date", "grade_date",
+        F.col("recency_rank").cast("long").alias("recency_rank"),
+    ).orderBy("recency_rank")
 
 
 def explode_history(history: DataFrame) -> DataFrame:
