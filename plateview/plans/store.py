@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateview.operators.bulk import profile_texts
 from plateview.operators.profiles import fold_profiles, history_entries, nest_history
@@ -19,6 +20,10 @@ from plateview.operators.textmatch import gram_frequencies, text_index
 from plateview.session import join_null_safe, path_exists, scratch_path
 
 
+# Most ids a history lookup passes to the scans as a literal list.
+ID_LIST_LIMIT = 1000
+
+
 @dataclass(frozen=True)
 class ProfileStore:
     """Location of a built store.
@@ -58,13 +63,23 @@ class ProfileStore:
         """Profiles with their ``violations`` array, for the restaurants in ``ids`` if given.
 
         Restricting to ``ids`` (a frame with a camis column) happens before the
-        arrays are gathered, so only the wanted restaurants are assembled.
+        arrays are gathered, so only the wanted restaurants are assembled. A
+        short id list (a lookup, a capped result list) becomes an ``IN`` filter
+        that reaches both Parquet scans; a long one is a semi-join.
         """
         profiles, history = self.profiles(spark), self.history(spark)
         if ids is not None:
             keys = ids.select("camis").distinct()
-            profiles = join_null_safe(profiles, keys, ["camis"], "left_semi")
-            history = join_null_safe(history, keys, ["camis"], "left_semi")
+            few = [r["camis"] for r in keys.limit(ID_LIST_LIMIT + 1).collect()]
+            if len(few) <= ID_LIST_LIMIT:
+                known = [v for v in few if v is not None]
+                wanted = F.col("camis").isin(known) if known else F.lit(False)
+                if None in few:
+                    wanted = wanted | F.col("camis").isNull()
+                profiles, history = profiles.where(wanted), history.where(wanted)
+            else:
+                profiles = join_null_safe(profiles, keys, ["camis"], "left_semi")
+                history = join_null_safe(history, keys, ["camis"], "left_semi")
         return nest_history(profiles, history)
 
     def text_index(self, spark: SparkSession) -> DataFrame:

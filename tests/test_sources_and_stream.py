@@ -162,3 +162,8 @@ def test_refusing_to_overwrite_the_input(spark, odd):
     jobs.raw_rows(spark, odd).write.parquet(target)
     with pytest.raises(ValueError):
         replace_table(spark.read.parquet(target), target)
+
+
+def test_lookup_pushes_the_id_into_both_scans(spark, sf001):
+    plan = plan_of(jobs.lookup_restaurant(spark, sf001))
+    assert plan.count("PushedFilters: [IsNotNull(camis), EqualTo(camis,30075123)]") == 2
