@@ -378,12 +378,20 @@ def fill_unavailable(spark, data_dir, placeholder=L.PLACEHOLDER):
     return api.fill_unavailable(stored_profiles(spark, data_dir), placeholder)
 
 
-def restaurant_report(spark, data_dir, placeholder=L.PLACEHOLDER):
-    return api.restaurant_report(stored_profiles(spark, data_dir), placeholder)
-
-
-def restaurant_history(spark, data_dir, placeholder=L.PLACEHOLDER):
-    return api.restaurant_history(stored_history(spark, data_dir), placeholder)
+def restaurant_report(spark, data_dir, camis=None, placeholder=L.PLACEHOLDER):
+    """Detail headers of every restaurant, or of the one the id text ``camis`` names."""
+    profiles = stored_profiles(spark, data_dir)
+    if camis is not None:
+        profiles = search.lookup_restaurant(profiles, camis)
+    return api.restaurant_report(profiles, placeholder)
+
+
+def restaurant_history(spark, data_dir, camis=None, placeholder=L.PLACEHOLDER):
+    """Labelled histories of every restaurant, or of the one the id text ``camis`` names."""
+    history = stored_history(spark, data_dir)
+    if camis is not None:
+        history = search.lookup_restaurant(history, camis)
+    return api.restaurant_history(history, placeholder)
 
 
 def is_critical(spark, data_dir):

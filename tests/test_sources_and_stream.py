@@ -167,3 +167,12 @@ def test_refusing_to_overwrite_the_input(spark, odd):
 def test_lookup_pushes_the_id_into_both_scans(spark, sf001):
     plan = plan_of(jobs.lookup_restaurant(spark, sf001))
     assert plan.count("PushedFilters: [IsNotNull(camis), EqualTo(camis,30075123)]") == 2
+
+
+def test_report_and_history_for_one_id(spark, sf001):
+    one = jobs.restaurant_report(spark, sf001, camis=" 30075123 ")
+    assert [r["camis"] for r in one.collect()] == [30075123]
+    assert jobs.restaurant_report(spark, sf001, camis="3007x").count() == 0
+    entries = jobs.restaurant_history(spark, sf001, camis="30075123")
+    full = jobs.restaurant_history(spark, sf001).where("camis = 30075123")
+    assert entries.count() == full.count() > 0
