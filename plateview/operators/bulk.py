@@ -201,12 +201,18 @@ def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods
     )
 
 
+def markers_of_results(results: DataFrame) -> DataFrame:
+    """Markers of ``list_request_results`` rows: those with a non-zero position."""
+    return results.where("placed").select(
+        "request_id", "camis", "lat", "lng", F.col("pin_grade").alias("grade"), "color"
+    )
+
+
 def map_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
                       limit: int = DEFAULT_LIMIT, index=None) -> DataFrame:
     """Markers per request: results after the cap that have a non-zero position."""
-    r = list_request_results(requests, profiles, neighborhoods, False, limit, index)
-    return r.where("placed").select(
-        "request_id", "camis", "lat", "lng", F.col("pin_grade").alias("grade"), "color"
+    return markers_of_results(
+        list_request_results(requests, profiles, neighborhoods, False, limit, index)
     )
 
 

@@ -24,7 +24,7 @@ from plateview.operators import bulk, cleaning, geo, profiles as P, search, vali
 from plateview.plans import api
 from plateview.plans import maintenance
 from plateview.plans.maintenance import VersionedProfiles
-from plateview.plans.store import ProfileStore, store_for
+from plateview.plans.store import ProfileStore, input_signature, store_for
 from plateview.schema import (
     DETAIL_COLUMNS,
     DETAIL_REQUEST_SCHEMA,
@@ -418,11 +418,33 @@ def violation_description_label(spark, data_dir, placeholder=L.PLACEHOLDER):
 
 # Request logs --------------------------------------------------------------
 
-def answer_list_requests(spark, data_dir):
+_ANSWERED: dict[tuple, str] = {}
+
+
+def answered_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged list request answered with marker fields, written once per session.
+
+    Answers, markers and map views all derive from this table, so the log is
+    matched against the profiles once and the result stored in the shared
+    scratch folder.
+    """
     s = store(spark, data_dir)
-    return bulk.answer_list_requests(
-        list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
-        index=s.search_index(spark),
+    key = (spark.sparkContext.applicationId, s.root,
+           input_signature(table_path(data_dir, "list_requests")))
+    path = _ANSWERED.get(key)
+    if path is None:
+        path = scratch_path(spark, "answered")
+        bulk.list_request_results(
+            list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
+            index=s.search_index(spark),
+        ).write.parquet(path)
+        _ANSWERED[key] = path
+    return spark.read.parquet(path)
+
+
+def answer_list_requests(spark, data_dir):
+    return answered_list_requests(spark, data_dir).select(
+        "request_id", "pos", "camis", "list_grade"
     )
 
 
@@ -435,9 +457,7 @@ def answer_full_list_requests(spark, data_dir):
 
 
 def map_list_requests(spark, data_dir):
-    s = store(spark, data_dir)
-    return bulk.map_list_requests(list_requests(spark, data_dir), s.profiles(spark),
-                                  neighborhoods(spark, data_dir), index=s.search_index(spark))
+    return bulk.markers_of_results(answered_list_requests(spark, data_dir))
 
 
 def bounds_list_requests(spark, data_dir):

@@ -154,7 +154,7 @@ def build_store(clean: DataFrame, root: str, with_index: bool = False) -> Profil
 _BUILT: dict[tuple, ProfileStore] = {}
 
 
-def _input_signature(path: str) -> tuple:
+def input_signature(path: str) -> tuple:
     """Identity of an input: its path plus the size and modification time of its files."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isdir(local):
@@ -175,7 +175,7 @@ def store_for(spark: SparkSession, key: str, clean_rows, with_index: bool = Fals
     ``clean_rows`` is a zero-argument callable returning the cleaned rows; it is
     only called when no store for the same unchanged input exists yet.
     """
-    sig = (spark.sparkContext.applicationId, _input_signature(key))
+    sig = (spark.sparkContext.applicationId, input_signature(key))
     store = _BUILT.get(sig)
     if store is None:
         store = build_store(clean_rows(), scratch_path(spark, "store"), with_index)
