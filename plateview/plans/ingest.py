@@ -10,7 +10,7 @@ from plateview.sources.tables import preview_rows, read_table, replace_table
 
 
 def ingest_inspections(spark: SparkSession, csv_path: str, target: str, fmt: str = "parquet",
-                       options=None, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+                       options=None, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Replace the stored table at ``target`` with every row of the CSV at ``csv_path``.
 
     Returns ``(loaded, preview)``: one row ``loaded_rows`` counted on read-back

@@ -19,7 +19,7 @@ CSV_OPTIONS = {
 }
 
 
-def read_inspections_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_inspections_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Rows of a Latin-1 inspection CSV, bound to our column names by header name.
 
     Quoted fields keep commas and doubled quotes; an empty field is null.
@@ -27,8 +27,10 @@ def read_inspections_csv(spark: SparkSession, path: str, multi_line: bool = True
     becomes a bigint when it is ASCII digits and the coordinates doubles when
     they are decimal numbers; every other field stays text exactly as written.
 
-    ``multi_line`` lets quoted fields span lines; it makes each file a single
-    split, so turn it off for large exports known to have one record per line.
+    Quoted commas and doubled quotes need nothing more. ``multi_line`` also
+    lets a quoted field span lines, at the price of reading each file as a
+    single split; leave it off for exports with one record per line, so large
+    files are read in parallel.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     present = set(raw.columns)

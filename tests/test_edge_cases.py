@@ -188,3 +188,16 @@ def test_ingest_twice_keeps_every_row(spark, csv_path):
         assert loaded.first()["loaded_rows"] == 9
         assert preview.count() == 5
     assert [r["camis"] for r in preview.collect()][:3] == [1, 1, 1]
+
+
+def test_multi_line_fields_need_the_option(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "lines.csv")
+    # Invented row, made up for the test, with a line break inside a quoted field.
+    header = ROWS_CSV.splitlines()[0]
+    row = '9,Two\nLines,Queens,1,Main St,11354,,Thai,01-02-2024,Violations cited,04L,"Mice\nand more",Critical,5,A,01-02-2024,Initial,40.7,-73.8,QN22'
+    with open(path, "w", encoding="latin-1", newline="") as f:
+        f.write(header + "\n" + row.replace("Two\nLines", '"Two\nLines"') + "\n")
+    rows = read_inspections_csv(spark, path, multi_line=True).collect()
+    assert len(rows) == 1 and rows[0]["dba"] == "Two\nLines"
+    assert rows[0]["violation_description"] == "Mice\nand more"
