@@ -129,7 +129,8 @@ def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: Data
     grams, freq = index if index is not None else (None, None)
     by_text = substring_matches(text_terms, profile_texts(p), "camis", index=grams, freq=freq)
 
-    return by_zip.unionByName(by_nbh).unionByName(by_text).distinct()
+    # Each term takes one route and each route yields distinct pairs.
+    return by_zip.unionByName(by_nbh).unionByName(by_text)
 
 
 def _profile_columns(profiles: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateview.session import join_null_safe
 
 GRAM_LENGTH = 3
 
@@ -78,6 +77,8 @@ def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRA
     chosen = rated.groupBy("term").agg(
         F.min_by("gram", F.struct("df", "gram")).alias("gram")
     )
-    candidates = chosen.join(index, "gram").select("term", key).distinct()
-    checked = join_null_safe(candidates, t, [key]).where(F.col("text").contains(F.col("term")))
-    return checked.select("term", key).distinct()
+    # One probe gram per term and distinct (key, gram) index rows: the pairs are unique.
+    candidates = chosen.join(index, "gram").select("term", key)
+    texts_r = t.withColumnRenamed(key, "_text_key")
+    found = F.col(key).eqNullSafe(F.col("_text_key")) & F.col("text").contains(F.col("term"))
+    return candidates.join(texts_r, found, "left_semi")
