@@ -14,12 +14,15 @@ ISO = "yyyy-MM-dd"
 def parse_day_first(c: str | Column, fmt: str = DAY_FIRST) -> Column:
     """A date only from exactly two-digit day, month and four-digit year naming a real day.
 
-    Unpadded, ISO, impossible ('31-02-2024') or token values give null; the
-    row is kept and no error is raised.
+    Unpadded, ISO, impossible ('31-02-2024', year 0000) or token values give
+    null; the row is kept and no error is raised.
     """
     c = col_of(c)
-    shape = "^[0-9]{2}-[0-9]{2}-[0-9]{4}$" if fmt == DAY_FIRST else ".*"
-    return F.when(c.rlike(shape), F.try_to_date(c, fmt))
+    if fmt != DAY_FIRST:
+        return F.try_to_date(c, fmt)
+    # Year 0000 names no calendar day (the era goes from 1 BC to AD 1).
+    shaped = c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$") & ~c.endswith("-0000")
+    return F.when(shaped, F.try_to_date(c, fmt))
 
 
 def format_day_first(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ SELECT
     regexp_replace(zipcode, '\.0$', '') AS zipcode,
     regexp_replace(phone, '\.0$', '') AS phone,
     upper(trim(cuisine, ' ')) AS cuisine,
-    CASE WHEN regexp_full_match(inspection_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN CAST(try_strptime(inspection_date, '%d-%m-%Y') AS DATE) END AS inspection_date,
+    CASE WHEN (regexp_full_match(inspection_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND NOT suffix(inspection_date, '-0000')) THEN CAST(try_strptime(inspection_date, '%d-%m-%Y') AS DATE) END AS inspection_date,
     action,
     violation_code,
     violation_description,
@@ -17,7 +17,7 @@ SELECT
     CASE WHEN regexp_full_match(regexp_replace(score, '\.0$', ''), '[0-9]+')
          THEN TRY_CAST(regexp_replace(score, '\.0$', '') AS INTEGER) END AS score,
     upper(trim(grade, ' ')) AS grade,
-    CASE WHEN regexp_full_match(grade_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN CAST(try_strptime(grade_date, '%d-%m-%Y') AS DATE) END AS grade_date,
+    CASE WHEN (regexp_full_match(grade_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND NOT suffix(grade_date, '-0000')) THEN CAST(try_strptime(grade_date, '%d-%m-%Y') AS DATE) END AS grade_date,
     inspection_type,
     CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(latitude AS DOUBLE) END AS latitude,
     CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(longitude AS DOUBLE) END AS longitude,

@@ -15,7 +15,7 @@ SELECT 'phone' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count
 UNION ALL
 SELECT 'cuisine' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE cuisine IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (cuisine IS NOT NULL AND trim(cuisine, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE false) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL
-SELECT 'inspection_date' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE inspection_date IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (inspection_date IS NOT NULL AND trim(inspection_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE (inspection_date IS NOT NULL AND NOT (inspection_date IS NOT NULL AND trim(inspection_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}')) AND (NOT regexp_full_match(inspection_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') OR try_strptime(inspection_date, '%d-%m-%Y') IS NULL))) AS BIGINT) AS unreadable FROM inspection_rows
+SELECT 'inspection_date' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE inspection_date IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (inspection_date IS NOT NULL AND trim(inspection_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE (inspection_date IS NOT NULL AND NOT (inspection_date IS NOT NULL AND trim(inspection_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}')) AND (NOT (regexp_full_match(inspection_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND NOT suffix(inspection_date, '-0000')) OR try_strptime(inspection_date, '%d-%m-%Y') IS NULL))) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL
 SELECT 'action' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE action IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (action IS NOT NULL AND trim(action, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE false) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL
@@ -29,7 +29,7 @@ SELECT 'score' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count
 UNION ALL
 SELECT 'grade' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE grade IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (grade IS NOT NULL AND trim(grade, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE false) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL
-SELECT 'grade_date' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE grade_date IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (grade_date IS NOT NULL AND trim(grade_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE (grade_date IS NOT NULL AND NOT (grade_date IS NOT NULL AND trim(grade_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}')) AND (NOT regexp_full_match(grade_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') OR try_strptime(grade_date, '%d-%m-%Y') IS NULL))) AS BIGINT) AS unreadable FROM inspection_rows
+SELECT 'grade_date' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE grade_date IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (grade_date IS NOT NULL AND trim(grade_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE (grade_date IS NOT NULL AND NOT (grade_date IS NOT NULL AND trim(grade_date, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}')) AND (NOT (regexp_full_match(grade_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND NOT suffix(grade_date, '-0000')) OR try_strptime(grade_date, '%d-%m-%Y') IS NULL))) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL
 SELECT 'inspection_type' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE inspection_type IS NULL) AS BIGINT) AS raw_nulls, CAST(count(*) FILTER (WHERE (inspection_type IS NOT NULL AND trim(inspection_type, ' ') IN ('', 'NaN', '{"$numberDouble": "NaN"}'))) AS BIGINT) AS tokens, CAST(count(*) FILTER (WHERE false) AS BIGINT) AS unreadable FROM inspection_rows
 UNION ALL

@@ -201,3 +201,26 @@ def test_multi_line_fields_need_the_option(spark):
     rows = read_inspections_csv(spark, path, multi_line=True).collect()
     assert len(rows) == 1 and rows[0]["dba"] == "Two\nLines"
     assert rows[0]["violation_description"] == "Mice\nand more"
+
+
+def test_day_first_dates_are_strict(spark):
+    import datetime as dt
+    import re
+
+    from plateview.functions.dates import parse_day_first
+
+    values = ["29-02-2024", "29-02-2023", "00-01-2024", "01-13-2024", "01-01-0000",
+              "01-01-1900", "31-04-2024", "31-12-9999", "٠١-٠١-٢٠٢٤", "1-1-2024",
+              "01-01-24", " 01-01-2024", "2024-01-01", "NaN"]
+
+    def expected(v):
+        if not re.fullmatch(r"[0-9]{2}-[0-9]{2}-[0-9]{4}", v):
+            return None
+        try:
+            return dt.datetime.strptime(v, "%d-%m-%Y").date()
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = {r["s"]: r["d"] for r in df.select("s", parse_day_first("s").alias("d")).collect()}
+    assert got == {v: expected(v) for v in values}
