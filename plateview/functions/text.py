@@ -82,9 +82,10 @@ def digits_to_int(c: str | Column) -> Column:
 
 
 def decimal_to_double(c: str | Column) -> Column:
-    """A double when the text is a plain decimal number, else null (so 'NaN' is null)."""
+    """A finite double when the text is a plain decimal number, else null ('NaN' is null)."""
     c = col_of(c)
-    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+    v = c.try_cast("double")
+    return F.when(c.rlike(_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def py_strip(c: str | Column) -> Column:
@@ -110,8 +111,11 @@ def integral_text(c: str | Column) -> Column:
     give null.
     """
     c = col_of(c)
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ""
+    plain = F.coalesce(
+        F.regexp_replace(
+            F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ""
+        ),
+        c.cast("string"),
     )
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
