@@ -40,28 +40,34 @@ from plateview.sources.tables import preview_rows as preview
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one Parquet table in the folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw inspection feed, read with its fixed text schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "inspection_rows"))
 
 
 def neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood lookup: code and name."""
     return spark.read.schema(NEIGHBORHOOD_SCHEMA).parquet(table_path(data_dir, "neighborhoods"))
 
 
 def list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of list requests, as typed into the page."""
     return spark.read.schema(LIST_REQUEST_SCHEMA).parquet(table_path(data_dir, "list_requests"))
 
 
 def detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of detail requests: the id text typed in the path."""
     return spark.read.schema(DETAIL_REQUEST_SCHEMA).parquet(
         table_path(data_dir, "detail_requests")
     )
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as typed, cleaned rows."""
     return cleaning.clean_inspections(raw_rows(spark, data_dir))
 
 
@@ -72,24 +78,29 @@ def store(spark: SparkSession, data_dir: str) -> ProfileStore:
 
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profile scalars (no nested history)."""
     return store(spark, data_dir).profiles(spark)
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history entries with their list positions."""
     return store(spark, data_dir).history(spark)
 
 
 # Cleaning ------------------------------------------------------------------
 
 def clean_inspections(spark, data_dir):
+    """Typed, cleaned rows, one per feed row."""
     return clean_rows(spark, data_dir)
 
 
 def normalize_categories(spark, data_dir):
+    """Feed rows with borough, cuisine and grade trimmed and upper-cased."""
     return cleaning.normalize_categories(raw_rows(spark, data_dir))
 
 
 def parse_dates(spark, data_dir):
+    """Raw date text next to the strictly parsed day-first dates."""
     raw = raw_rows(spark, data_dir)
     return raw.select(
         "camis",
@@ -100,40 +111,49 @@ def parse_dates(spark, data_dir):
 
 
 def validate_inspections(spark, data_dir):
+    """Per raw column: missing values, tokens and unreadable values."""
     return validation.validate_inspections(raw_rows(spark, data_dir))
 
 
 def recency_order(spark, data_dir):
+    """Cleaned rows newest first with the dense rank of their date pair."""
     return P.recency_order(clean_rows(spark, data_dir))
 
 
 # Stored documents ----------------------------------------------------------
 
 def documents(spark, data_dir):
+    """The stored document collection, read with its fixed schema."""
     return D.read_documents(spark, table_path(data_dir, "stored_documents"))
 
 
 def nullify_missing(spark, data_dir):
+    """Documents with missing-value tokens and NaN turned into null."""
     return cleaning.nullify_missing(documents(spark, data_dir), MISSING_TOKENS)
 
 
 def zipcode_text(spark, data_dir):
+    """ZIP code and phone of each document as digit text, score as int."""
     return cleaning.zipcode_text(documents(spark, data_dir))
 
 
 def read_stored_documents(spark, data_dir):
+    """Documents brought to the cleaned inspection-row form."""
     return D.read_stored_documents(spark, table_path(data_dir, "stored_documents"))
 
 
 def resolve_coordinates(spark, data_dir):
+    """Each document's coordinates from whichever alias column holds them."""
     return cleaning.resolve_coordinates(documents(spark, data_dir))
 
 
 def valid_markers(spark, data_dir):
+    """Documents a map can place, zero and NaN treated as missing."""
     return geo.valid_markers(documents(spark, data_dir))
 
 
 def build_profiles_from_documents(spark, data_dir):
+    """Profiles folded from the document collection instead of the feed."""
     key = table_path(data_dir, "stored_documents")
     s = store_for(spark, key, lambda: read_stored_documents(spark, data_dir))
     return s.nested(spark).select(*PROFILE_COLUMNS)
@@ -147,35 +167,43 @@ def build_profiles(spark, data_dir):
 
 
 def latest_attributes(spark, data_dir):
+    """Per restaurant, the attributes of its newest row."""
     return P.latest_attributes(stored_profiles(spark, data_dir))
 
 
 def latest_known_grade(spark, data_dir):
+    """Per restaurant, the latest known grade and grade date."""
     return P.latest_known_grade(stored_profiles(spark, data_dir))
 
 
 def collect_history(spark, data_dir):
+    """Per restaurant, its whole sorted history and its size."""
     return P.collect_history(store(spark, data_dir).nested(spark))
 
 
 def list_grade(spark, data_dir):
+    """The grade filters use next to the grade the list shows."""
     return P.list_grade(stored_profiles(spark, data_dir))
 
 
 def latest_inspection(spark, data_dir):
+    """Per restaurant, the entry of its most recent dated inspection."""
     return P.latest_inspection(stored_profiles(spark, data_dir))
 
 
 def overlay_latest_inspection(spark, data_dir):
+    """Profile values with the latest inspection overlaid."""
     return P.overlay_latest_inspection(stored_profiles(spark, data_dir))
 
 
 def grade_disagreement(spark, data_dir):
+    """Restaurants whose list grade differs from their filter grade."""
     lg = P.list_grade(stored_profiles(spark, data_dir))
     return lg.where(~F.col("grade").eqNullSafe(F.col("list_grade")))
 
 
 def manhattan_grade_a(spark, data_dir, borough="Manhattan", grade="A"):
+    """Manhattan restaurants currently graded A."""
     p = stored_profiles(spark, data_dir)
     return search.filter_grade(search.filter_borough(p, borough), grade).select(
         "camis", "dba", "grade_date"
@@ -183,14 +211,17 @@ def manhattan_grade_a(spark, data_dir, borough="Manhattan", grade="A"):
 
 
 def detail_columns(spark, data_dir):
+    """Profiles projected to the columns the detail page reads."""
     return store(spark, data_dir).nested(spark).select(*DETAIL_COLUMNS)
 
 
 def explode_history(spark, data_dir):
+    """One row per history entry with its list position."""
     return P.explode_history(stored_history(spark, data_dir))
 
 
 def cap_results(spark, data_dir, n=search.DEFAULT_LIMIT):
+    """Positions of the ``n`` profiles with the lowest ids."""
     p = stored_profiles(spark, data_dir).select("camis")
     return search.cap_results(p, n, pos="pos").select("camis", "pos")
 
@@ -198,24 +229,29 @@ def cap_results(spark, data_dir, n=search.DEFAULT_LIMIT):
 # Filters and search --------------------------------------------------------
 
 def filter_borough(spark, data_dir, borough="brooklyn"):
+    """Profiles in the requested borough."""
     return search.filter_borough(stored_profiles(spark, data_dir), borough).select("camis", "boro")
 
 
 def filter_cuisine(spark, data_dir, cuisine="pizza"):
+    """Profiles with the requested cuisine, as a whole value."""
     return search.filter_cuisine(stored_profiles(spark, data_dir), cuisine).select(
         "camis", "cuisine"
     )
 
 
 def filter_grade(spark, data_dir, grade="b"):
+    """Profiles whose latest known grade is the requested one."""
     return search.filter_grade(stored_profiles(spark, data_dir), grade).select("camis", "grade")
 
 
 def filter_pending(spark, data_dir):
+    """Profiles graded Z or never graded."""
     return search.filter_pending(stored_profiles(spark, data_dir)).select("camis", "grade")
 
 
 def filter_facets(spark, data_dir, borough="Queens", cuisine=None, grade="a"):
+    """Profiles passing the given facets."""
     p = stored_profiles(spark, data_dir)
     return search.filter_facets(p, borough, cuisine, grade).select(
         "camis", "boro", "cuisine", "grade"
@@ -223,14 +259,17 @@ def filter_facets(spark, data_dir, borough="Queens", cuisine=None, grade="a"):
 
 
 def search_zip(spark, data_dir, term=" 11215 "):
+    """Profiles whose ZIP code equals an all-digit term."""
     return search.search_zip(stored_profiles(spark, data_dir), term).select("camis", "zipcode")
 
 
 def match_neighborhoods(spark, data_dir, term="hollow"):
+    """Neighbourhood codes whose names contain the term."""
     return search.match_neighborhoods(neighborhoods(spark, data_dir), term)
 
 
 def search_neighborhood(spark, data_dir, term=" murray "):
+    """Profiles in neighbourhoods whose names contain the term."""
     p = stored_profiles(spark, data_dir)
     return search.search_neighborhood(p, neighborhoods(spark, data_dir), term).select(
         "camis", "nta"
@@ -238,16 +277,19 @@ def search_neighborhood(spark, data_dir, term=" murray "):
 
 
 def search_text(spark, data_dir, term=" main st "):
+    """Profiles whose name, street, borough or cuisine contains the term."""
     return search.search_text(stored_profiles(spark, data_dir), term).select("camis")
 
 
 def search_restaurants(spark, data_dir, term="garden"):
+    """Profiles found by the one route the term takes, and that route."""
     p = stored_profiles(spark, data_dir)
     found, route = search.search_restaurants(p, neighborhoods(spark, data_dir), term)
     return found.select("camis", F.lit(route).alias("route"))
 
 
 def filter_neighborhood(spark, data_dir, name="murray hollow"):
+    """Profiles in the neighbourhood named exactly; unknown names filter nothing."""
     p = stored_profiles(spark, data_dir)
     return search.filter_neighborhood(p, neighborhoods(spark, data_dir), name).select(
         "camis", "nta"
@@ -255,6 +297,7 @@ def filter_neighborhood(spark, data_dir, name="murray hollow"):
 
 
 def filter_zipcode(spark, data_dir, zipcode="11215"):
+    """Profiles with exactly the requested ZIP code."""
     return search.filter_zipcode(stored_profiles(spark, data_dir), zipcode).select(
         "camis", "zipcode"
     )
@@ -274,75 +317,89 @@ LIST_EXAMPLE = {"borough": "Brooklyn", "search_term": "pizza"}
 
 def find_restaurants(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None,
                      search_term="pizza", limit=search.DEFAULT_LIMIT):
+    """The result list: facets, one search route, at most ``limit`` rows."""
     return api.find_restaurants(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir),
                                 borough, cuisine, grade, search_term, limit)
 
 
 def map_layer_and_bounds(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None,
                          search_term="pizza", limit=search.DEFAULT_LIMIT):
+    """Markers of the result list and the map view over them."""
     return api.map_layer(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir),
                          borough, cuisine, grade, search_term, limit)
 
 
 def map_layer(spark, data_dir, **kwargs):
+    """Coloured markers of the result list."""
     return map_layer_and_bounds(spark, data_dir, **kwargs)[0]
 
 
 def map_bounds(spark, data_dir, **kwargs):
+    """The padded map view over the result list's markers."""
     return map_layer_and_bounds(spark, data_dir, **kwargs)[1]
 
 
 def export_results_json(spark, data_dir, **kwargs):
+    """The result list serialised as JSON records, history included."""
     listed = find_restaurants(spark, data_dir, **kwargs).select("camis")
     return api.result_json(store(spark, data_dir).nested(spark, ids=listed))
 
 
 def export_pins_json(spark, data_dir, **kwargs):
+    """The list's markers serialised as JSON records."""
     return api.pins_json(map_layer(spark, data_dir, **kwargs))
 
 
 def format_list_dates(spark, data_dir):
+    """Every date of each profile as day-first text, history dates nested."""
     s = store(spark, data_dir)
     return api.format_list_dates(s.profiles(spark), s.history(spark))
 
 
 def format_detail_dates(spark, data_dir):
+    """Each profile's grade date as ISO text."""
     return stored_profiles(spark, data_dir).select(
         "camis", format_iso("grade_date").alias("grade_date")
     )
 
 
 def grade_badge(spark, data_dir):
+    """Each profile's badge class."""
     return stored_profiles(spark, data_dir).select(
         "camis", "grade", L.grade_badge("grade").alias("badge")
     )
 
 
 def grade_color(spark, data_dir):
+    """Each profile's marker colour."""
     return stored_profiles(spark, data_dir).select(
         "camis", "grade", L.grade_color("grade").alias("color")
     )
 
 
 def grade_label(spark, data_dir):
+    """Each profile's printed grade."""
     return stored_profiles(spark, data_dir).select(
         "camis", L.grade_label("grade").alias("grade_label")
     )
 
 
 def display_name(spark, data_dir):
+    """Each profile's name without the '**' marks."""
     return stored_profiles(spark, data_dir).select(
         "camis", L.display_name("dba").alias("display_name")
     )
 
 
 def card_lines(spark, data_dir):
+    """The two text lines of each list card."""
     return stored_profiles(spark, data_dir).select(
         "camis", L.subtitle().alias("subtitle"), L.street_line().alias("street_line")
     )
 
 
 def full_address(spark, data_dir):
+    """Each profile's one-line address."""
     return stored_profiles(spark, data_dir).select(
         "camis", L.full_address().alias("address")
     )
@@ -351,18 +408,22 @@ def full_address(spark, data_dir):
 # Geography -----------------------------------------------------------------
 
 def attach_centroid(spark, data_dir):
+    """Each profile's borough centroid."""
     return geo.attach_centroid(stored_profiles(spark, data_dir))
 
 
 def impute_coordinates(spark, data_dir):
+    """Each profile's position, with centroid imputation."""
     return geo.impute_coordinates(stored_profiles(spark, data_dir))
 
 
 def drop_unlocated(spark, data_dir):
+    """Profiles that have a position after imputation."""
     return geo.drop_unlocated(impute_coordinates(spark, data_dir)).select("camis", "lat", "lng")
 
 
 def project_pins(spark, data_dir):
+    """Map pins for every located profile."""
     p = stored_profiles(spark, data_dir)
     pos = geo.imputed_position()
     located = geo.drop_unlocated(
@@ -375,6 +436,7 @@ def project_pins(spark, data_dir):
 # Detail pages --------------------------------------------------------------
 
 def fill_unavailable(spark, data_dir, placeholder=L.PLACEHOLDER):
+    """Detail fields with the placeholder for missing values."""
     return api.fill_unavailable(stored_profiles(spark, data_dir), placeholder)
 
 
@@ -395,18 +457,21 @@ def restaurant_history(spark, data_dir, camis=None, placeholder=L.PLACEHOLDER):
 
 
 def is_critical(spark, data_dir):
+    """Each history entry flagged critical or not."""
     h = stored_history(spark, data_dir)
     return h.select("camis", "pos", "critical_flag",
                     L.is_critical("critical_flag").alias("critical"))
 
 
 def violation_code_label(spark, data_dir, placeholder=L.PLACEHOLDER):
+    """Each history entry's printed violation code."""
     h = stored_history(spark, data_dir)
     return h.select("camis", "pos",
                     L.violation_code_label("violation_code", placeholder).alias("code_label"))
 
 
 def violation_description_label(spark, data_dir, placeholder=L.PLACEHOLDER):
+    """Each history entry's printed violation description."""
     h = stored_history(spark, data_dir)
     return h.select(
         "camis", "pos",
@@ -443,12 +508,14 @@ def answered_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_list_requests(spark, data_dir):
+    """Every logged list request's results, in order, capped at 200."""
     return answered_list_requests(spark, data_dir).select(
         "request_id", "pos", "camis", "list_grade"
     )
 
 
 def answer_full_list_requests(spark, data_dir):
+    """Every logged list request answered with all six arguments."""
     s = store(spark, data_dir)
     return bulk.answer_list_requests(
         list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
@@ -457,15 +524,18 @@ def answer_full_list_requests(spark, data_dir):
 
 
 def map_list_requests(spark, data_dir):
+    """Markers for every logged list request."""
     return bulk.markers_of_results(answered_list_requests(spark, data_dir))
 
 
 def bounds_list_requests(spark, data_dir):
+    """The map view for every logged list request."""
     markers = map_list_requests(spark, data_dir)
     return bulk.bounds_list_requests(list_requests(spark, data_dir), markers)
 
 
 def answer_detail_requests(spark, data_dir):
+    """Every logged detail request: found or not, and header fields."""
     report = api.restaurant_report(stored_profiles(spark, data_dir))
     return bulk.answer_detail_requests(detail_requests(spark, data_dir), report)
 
@@ -473,10 +543,12 @@ def answer_detail_requests(spark, data_dir):
 # Loads and table maintenance -------------------------------------------------
 
 def load_count(spark, data_dir):
+    """How many feed rows there are."""
     return count_rows(raw_rows(spark, data_dir))
 
 
 def preview_rows(spark, data_dir, n=5):
+    """The first rows of the feed in a fixed order."""
     return preview(raw_rows(spark, data_dir), n)
 
 
