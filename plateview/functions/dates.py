@@ -26,8 +26,10 @@ def parse_day_first(c: str | Column, fmt: str = DAY_FIRST) -> Column:
 
 
 def format_day_first(c: str | Column) -> Column:
+    """A date as dd-MM-yyyy text, as the result list shows it."""
     return F.date_format(col_of(c), DAY_FIRST)
 
 
 def format_iso(c: str | Column) -> Column:
+    """A date as yyyy-MM-dd text, as the detail page shows it."""
     return F.date_format(col_of(c), ISO)

@@ -36,6 +36,7 @@ def grade_color(grade: str | Column, colors=GRADE_COLORS, other=OTHER_GRADE_COLO
 
 
 def grade_label(grade: str | Column) -> Column:
+    """The printed grade: the grade, or 'N/A' when it is missing."""
     return F.coalesce(col_of(grade), F.lit(MISSING_GRADE_LABEL))
 
 
@@ -50,6 +51,7 @@ def subtitle(cuisine: str | Column = "cuisine", boro: str | Column = "boro") ->
 
 
 def street_line(building: str | Column = "building", street: str | Column = "street") -> Column:
+    """Building and street joined by a space; a null part drops with its separator."""
     return F.concat_ws(" ", col_of(building), col_of(street))
 
 
@@ -70,6 +72,7 @@ def or_placeholder(c: str | Column, placeholder: str = PLACEHOLDER) -> Column:
 
 
 def violation_code_label(code: str | Column, placeholder: str = PLACEHOLDER) -> Column:
+    """The violation code, or the placeholder when it is missing or contains 'NaN'."""
     c = col_of(code)
     return F.when(c.isNull() | c.contains("NaN"), F.lit(placeholder)).otherwise(c)
 

@@ -44,6 +44,7 @@ def centroid_of(boro: str | Column, centroids=BOROUGH_CENTROIDS) -> Column:
 
 
 def attach_centroid(profiles: DataFrame, centroids=BOROUGH_CENTROIDS) -> DataFrame:
+    """Each profile's boro with its centroid coordinates, null for unknown boroughs."""
     c = centroid_of("boro", centroids)
     return profiles.select(
         "camis", "boro", c["lat"].alias("centroid_lat"), c["lng"].alias("centroid_lng")
@@ -62,6 +63,7 @@ def imputed_position(centroids=BOROUGH_CENTROIDS) -> dict[str, Column]:
 
 
 def impute_coordinates(profiles: DataFrame, centroids=BOROUGH_CENTROIDS) -> DataFrame:
+    """Each profile's lat and lng after centroid imputation, and whether it was imputed."""
     p = imputed_position(centroids)
     return profiles.select("camis", *[v.alias(k) for k, v in p.items()])
 

@@ -142,14 +142,17 @@ def history_entries(clean: DataFrame, num_partitions: int | None = None) -> Data
 
 
 def latest_attributes(profiles: DataFrame) -> DataFrame:
+    """The ten attributes each profile takes from its newest row."""
     return profiles.select("camis", *ATTRIBUTE_COLUMNS)
 
 
 def latest_known_grade(profiles: DataFrame) -> DataFrame:
+    """Each profile's latest known grade and grade date."""
     return profiles.select("camis", "grade", "grade_date")
 
 
 def collect_history(nested: DataFrame) -> DataFrame:
+    """Each nested profile's history and its length."""
     return nested.select(
         "camis", F.size("violations").cast("int").alias("history_size"), "violations"
     )
@@ -161,6 +164,7 @@ def list_grade(profiles: DataFrame) -> DataFrame:
 
 
 def latest_inspection(profiles: DataFrame) -> DataFrame:
+    """The fields of each profile's latest dated entry, prefixed latest_."""
     return profiles.select(
         "camis", *[F.col(f"latest.{f}").alias(f"latest_{f}") for f in HISTORY_FIELDS]
     )
@@ -180,6 +184,7 @@ def overlay_columns() -> dict[str, Column]:
 
 
 def overlay_latest_inspection(profiles: DataFrame) -> DataFrame:
+    """Each profile's values with the latest inspection overlaid."""
     cols = overlay_columns()
     return profiles.select("camis", *[v.alias(k) for k, v in cols.items()])
 

@@ -111,6 +111,7 @@ def result_json(profiles: DataFrame) -> DataFrame:
 
 
 def pins_json(marker_rows: DataFrame) -> DataFrame:
+    """One JSON record per marker, with lat, lng, name, cuisine, grade and camis."""
     record = F.struct("lat", "lng", "name", "cuisine", "grade", "camis")
     return marker_rows.select(
         "camis", F.to_json(record, {"ignoreNullFields": "false"}).alias("json")

@@ -87,6 +87,7 @@ class ProfileStore:
         return spark.read.parquet(self.text_index_path)
 
     def has_search_index(self, spark: SparkSession) -> bool:
+        """Whether the store's search index has been written."""
         return path_exists(spark, f"{self.gram_freq_path}/_SUCCESS")
 
     def search_index(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -97,10 +98,12 @@ class ProfileStore:
 
 
 def full_text_index(stored_profiles: DataFrame) -> DataFrame:
+    """The q-gram index of every stored profile's searchable texts."""
     return text_index(profile_texts(stored_profiles), "camis")
 
 
 def write_search_index(spark: SparkSession, store: ProfileStore, index: DataFrame) -> None:
+    """Write the text index and its gram frequencies into the store."""
     index.write.mode("errorifexists").parquet(store.text_index_path)
     gram_frequencies(store.text_index(spark)).write.mode("errorifexists").parquet(
         store.gram_freq_path
