@@ -5,9 +5,10 @@ Each job takes a SparkSession and the folder holding the Parquet tables
 ``list_requests``, ``detail_requests``) and returns a DataFrame. Keyword
 arguments carry the request parameters with example values.
 
-Profiles are built once per input: the first job that needs them folds
-``inspection_rows`` into a profile store under the session's checkpoint
-folder, and later jobs read that store.
+Profiles are built once per input: the first job that needs a table of the
+profile store (profiles, positioned history, search index) builds it from
+``inspection_rows`` under the session's checkpoint folder, and later jobs
+read it.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def store(spark: SparkSession, data_dir: str) -> ProfileStore:
     """The profile store of ``inspection_rows`` in ``data_dir``, built on first use."""
     return store_for(spark, table_path(data_dir, "inspection_rows"),
-                     lambda: clean_rows(spark, data_dir), with_index=True)
+                     lambda: clean_rows(spark, data_dir))
 
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ where filters on ``camis``, ``boro`` or ``zipcode`` reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +155,31 @@ def build_store(clean: DataFrame, root: str, with_index: bool = False) -> Profil
         rows.unpersist()
 
 
+@dataclass(frozen=True)
+class LazyProfileStore(ProfileStore):
+    """A store whose tables are built from cleaned rows the first time each is read.
+
+    A job that only needs profile scalars never pays for the history ranking or
+    the text index; each table is written once, then read like any store.
+    """
+
+    clean_rows: Callable[[], DataFrame] | None = field(default=None, compare=False, repr=False)
+
+    def profiles(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, f"{self.profiles_path}/_SUCCESS"):
+            fold_profiles(_spread(self.clean_rows())).sortWithinPartitions("camis").write.mode(
+                "errorifexists"
+            ).parquet(self.profiles_path)
+        return super().profiles(spark)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, f"{self.history_path}/_SUCCESS"):
+            history_entries(_spread(self.clean_rows())).sortWithinPartitions(
+                "camis", "pos"
+            ).write.mode("errorifexists").parquet(self.history_path)
+        return super().history(spark)
+
+
 _BUILT: dict[tuple, ProfileStore] = {}
 
 
@@ -172,15 +198,15 @@ def input_signature(path: str) -> tuple:
     return (path,)
 
 
-def store_for(spark: SparkSession, key: str, clean_rows, with_index: bool = False) -> ProfileStore:
-    """The store built from the input at ``key``, building it on first use in this session.
+def store_for(spark: SparkSession, key: str, clean_rows) -> ProfileStore:
+    """The store of the input at ``key`` for this session; its tables build on first read.
 
     ``clean_rows`` is a zero-argument callable returning the cleaned rows; it is
-    only called when no store for the same unchanged input exists yet.
+    only called for tables not yet built from the same unchanged input.
     """
     sig = (spark.sparkContext.applicationId, input_signature(key))
     store = _BUILT.get(sig)
     if store is None:
-        store = build_store(clean_rows(), scratch_path(spark, "store"), with_index)
+        store = LazyProfileStore(scratch_path(spark, "store"), clean_rows)
         _BUILT[sig] = store
     return store
