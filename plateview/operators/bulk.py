@@ -29,7 +29,7 @@ from plateview.functions.text import is_py_digits, search_term, signed_id_to_lon
 from plateview.operators.geo import bounds_columns, imputed_position, DEFAULT_CENTER
 from plateview.operators.search import DEFAULT_LIMIT, PENDING, TEXT_FIELDS
 from plateview.operators.textmatch import substring_matches
-from plateview.session import broadcast_if_small, join_null_safe
+from plateview.session import broadcast_if_small, checkpoint_root, join_null_safe
 
 FACETS = ("b", "c", "g", "n", "z")
 KEY = ["term", "mask", "kb", "kc", "kg", "kn", "kz"]
@@ -103,6 +103,7 @@ def term_routes(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
         .otherwise("text").alias("route"),
         F.when(~digits, F.col("code")).alias("code"),
     )
+    checkpoint_root(terms.sparkSession)
     return routed.checkpoint(eager=True)
 
 

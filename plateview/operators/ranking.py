@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from plateview.session import shuffle_partitions
+from plateview.session import checkpoint_root, shuffle_partitions
 
 _PID = "_range_part"
 
@@ -60,6 +60,7 @@ def ordinal_positions(
     fixed data for both later uses and the lineage is cut.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or shuffle_partitions(spark)
     w = F.col(weight) if weight else F.lit(1)
     sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
