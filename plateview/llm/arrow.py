@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are handled in runs of about this many bytes, so that working arrays stay in the CPU's cache.
 RUN_BYTES = 1 << 20
@@ -32,8 +34,34 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, so that what is made from one stays small too."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def list_column(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column whose rows take ``lengths`` values each, in order."""
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def add_columns(docs: DataFrame, text: str, fields: str, make: Callable[[pa.Array], list[pa.Array]],
+                keep_text: bool = True) -> DataFrame:
+    """Add the columns ``fields`` (as DDL) that ``make`` computes from the texts of a batch.
+
+    Other columns stay as they are; an input column that has the name of a new
+    one is replaced. Without ``keep_text`` the texts don't travel back.
+    """
+    added = StructType.fromDDL(fields)
+    docs = docs.drop(*[name for name in added.names if name != text])
+    kept = [c for c in docs.columns if keep_text or c != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            columns = [batch.column(c) for c in kept] + make(batch.column(text))
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *added.names])
+
+    return docs.mapInArrow(run, StructType([*docs.select(kept).schema.fields, *added.fields]))

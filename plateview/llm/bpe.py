@@ -23,13 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateview.llm.arrow import list_column
+from plateview.llm.arrow import list_column, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 62
-# States, pairs and stretches of text remembered per worker; beyond that they are forgotten and made anew.
-MAX_REMEMBERED = 800_000
+# What a worker remembers; beyond that it is forgotten and made anew.
+MAX_STATES = 60_000
+MAX_PAIRS = 250_000
+MAX_STRETCHES = 250_000
 DECODE_TOKENS = 1 << 16
 
 
@@ -89,7 +91,7 @@ class Vocabulary:
         key = (left, right)
         known = self._compatible.get(key)
         if known is None:
-            if len(self._compatible) > MAX_REMEMBERED:
+            if len(self._compatible) > MAX_PAIRS:
                 self._compatible.clear()
             known = self._compatible[key] = self._apart(self.edge(left, 1), self.edge(right, 0))
         return known
@@ -153,7 +155,7 @@ class Transducer:
         return step
 
     def __call__(self, piece: bytes) -> list[int]:
-        if len(self.states) > MAX_REMEMBERED:
+        if len(self.states) > MAX_STATES:
             self._forget()
         state, out, steps = 0, [], self.steps
         for byte in piece:
@@ -185,7 +187,7 @@ class Encoder(dict):
             raise NotCut
         packed = self.pieces(" " + stretch)
         if len(stretch) <= 64:
-            if len(self) > MAX_REMEMBERED:
+            if len(self) > MAX_STRETCHES:
                 self.clear()
             self[stretch] = packed
         return packed
@@ -258,7 +260,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks_path)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(text).cast(pa.binary() if pa.types.is_string(batch.column(text).type) else pa.large_binary())
             found = [own.encode(t.as_py().decode("utf-8", "replace")) if t.is_valid else np.empty(0, np.int32) for t in texts]
             flat = np.concatenate(found) if found else np.empty(0, np.int32)
@@ -271,13 +273,10 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the column ``decoded`` with the text that the token ids stand for; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(ids)
-            values = column.values.to_numpy(zero_copy_only=False)
-            ends = column.offsets.to_numpy()
-            texts = []
-            for row in range(len(batch)):
-                own = values[ends[row] : ends[row + 1]] if column[row].is_valid else values[:0]
+        for batch in slices(batches):
+            column, texts = batch.column(ids), []
+            for row in column:
+                own = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int32)
                 chunks = (own[i : i + DECODE_TOKENS] for i in range(0, len(own), DECODE_TOKENS))
                 texts.append("".join(decode_stream(chunks, ranks_path)))
             yield _with_column(batch, decoded, pa.array(texts, pa.string()))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe
+from plateview.llm import bpe, language
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -41,3 +41,20 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def remainder(column: str, modulus: int) -> Column:
+    """CRC-32 of an id's decimal text modulo a number: folds that don't change between runs."""
+    return F.crc32(F.col(column).cast("string")) % modulus
+
+
+def detect_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, from a model fitted on three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that the model never saw, to measure it on.
+    """
+    docs = read(spark, folder, "documents")
+    fold = remainder("doc_id", 4)
+    model = language.fit(docs.where(fold != 2))
+    found = language.identify(docs.select("doc_id", "text"), model, keep_text=False)
+    return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score", "languages")

@@ -38,7 +38,8 @@ def test_encoding_equals_the_library(expected):
 
 
 def test_forgetting_changes_nothing(expected, monkeypatch):
-    monkeypatch.setattr(bpe, "MAX_REMEMBERED", 5)
+    for limit in ("MAX_STATES", "MAX_PAIRS", "MAX_STRETCHES"):
+        monkeypatch.setattr(bpe, limit, 5)
     encoder = bpe.Encoder(bpe.load_ranks(PATH))
     for text in made_up_texts(300):
         assert encoder.encode(text).tolist() == expected.encode_ordinary(text)
