@@ -29,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NEVER = 1 << 62
 # What a worker remembers; beyond that it is forgotten and made anew.
-MAX_STATES = 60_000
-MAX_PAIRS = 250_000
-MAX_STRETCHES = 250_000
+MAX_STATES = 100_000
+MAX_PAIRS = 400_000
+MAX_STRETCHES = 700_000
 DECODE_TOKENS = 1 << 16
 
 
@@ -185,7 +185,15 @@ class Encoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[0].isspace():
             raise NotCut
-        packed = self.pieces(" " + stretch)
+        first, *rest = self.split(" " + stretch)
+        packed = self.get(first[1:]) if rest else None
+        if packed is None:
+            packed = self.remember(first[1:], array("i", self.transducer(first.encode())).tobytes())
+        if rest:
+            packed = self.remember(stretch, packed + self.pieces("".join(rest)))
+        return packed
+
+    def remember(self, stretch: str, packed: bytes) -> bytes:
         if len(stretch) <= 64:
             if len(self) > MAX_STRETCHES:
                 self.clear()

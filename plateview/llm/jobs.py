@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, language
+from plateview.llm import bpe, language, warc
+from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -58,3 +59,25 @@ def detect_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(fold != 2))
     found = language.identify(docs.select("doc_id", "text"), model, keep_text=False)
     return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives in the shared scratch folder and list the records read back.
+
+    Pages whose HTML equals that of a page with a smaller id become revisits of it.
+    """
+    pages = read(spark, folder, "pages").select(
+        "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
+    )
+    target = scratch_path(spark, "archives")
+    warc.write_archives(warc.mark_revisits(pages, "page_id", "payload"), target, "page_id", "url", "payload")
+    records = warc.read_archives(spark, target)
+    full = F.col("record_type") == "response"
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.when(full, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(full, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "problem",
+    )
