@@ -29,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NEVER = 1 << 62
 # What a worker remembers; beyond that it is forgotten and made anew.
-MAX_STATES = 220_000
-MAX_PAIRS = 250_000
-MAX_STRETCHES = 450_000
+MAX_STATES = 160_000
+MAX_PAIRS = 200_000
+MAX_STRETCHES = 400_000
 DECODE_TOKENS = 1 << 16
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, language, warc
+from plateview.llm import bpe, language, neardup, warc
 from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -81,3 +81,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
         "problem",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their distinct four-word shingles."""
+    return neardup.group_copies(read(spark, folder, "documents"))
