@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, language, neardup, warc
+from plateview.llm import bpe, decontaminate, language, neardup, quality, warc
 from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+LEAST_QUALITY = 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +87,27 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their distinct four-word shingles."""
     return neardup.group_copies(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item, its similarity and its place."""
+    found = decontaminate.find_leaks(
+        read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"), keep_text=False
+    )
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def fit_quality(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model fitted on labelled documents outside the held-out fifth."""
+    labels = read(spark, folder, "labels").where(remainder("doc_id", 5) != 0).select("doc_id", "quality")
+    return quality.fit(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, from 0 to 1; ``held_out`` marks those whose labels the model never saw."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score(docs, fit_quality(spark, folder), keep_text=False)
+    return scored.select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"), "bad_lines",
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateview.llm.arrow import add_columns, text_runs
+from plateview.llm.shingles import lower_accents
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -39,9 +40,7 @@ class LanguageModel:
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Folded bytes of some texts and, for each byte, the bucket of the n-gram that ends there."""
-    folded = _FOLD[data]
-    upper = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
-    folded[upper] += 32  # capital Latin letters with accents
+    folded = _FOLD[lower_accents(data)]
     wide = np.concatenate([np.full(2, 32, np.uint32), folded.astype(np.uint32)])
     code = wide[2:] | wide[1:-1] << 8 | wide[:-2] << 16
     starts = offsets[:-1][np.diff(offsets) > 0]

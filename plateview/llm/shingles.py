@@ -33,9 +33,18 @@ def _powers(length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and text number of every word; words are runs of bytes other than ASCII white space."""
-    inside = ~_IS_SPACE[data]
+def lower_accents(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the accented capitals of western European languages in lower case."""
+    capital = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)) + 1
+    data = data.copy()
+    data[capital] += 32
+    return data
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separator: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and text number of every word: a run of bytes that aren't separators (ASCII white space)."""
+    inside = ~separator[data]
     bounds = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
     begins, lasts = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
