@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, decontaminate, language, neardup, quality, warc
+from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, quality, warc
 from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -99,8 +99,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_quality(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model fitted on labelled documents outside the held-out fifth."""
-    labels = read(spark, folder, "labels").where(remainder("doc_id", 5) != 0).select("doc_id", "quality")
-    return quality.fit(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read(spark, folder, "labels").where(remainder("doc_id", 5) != 0)
+    return quality.fit(read(spark, folder, "documents"), labels)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +111,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"), "bad_lines",
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors for each vector whose id is divisible by 100."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier line of the corpus, with the earliest line it is like."""
+    return linedup.find_repeats(read(spark, folder, "documents"))

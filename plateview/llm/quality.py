@@ -137,9 +137,9 @@ def marginals(odds: np.ndarray, moves: np.ndarray, counts: np.ndarray) -> tuple[
     return out, expected
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id",
         training_docs: int = TRAINING_DOCS) -> QualityModel:
-    """Fit the field on at most ``training_docs`` labelled documents (label 1 for good, 0 for bad).
+    """Fit the field on the documents of at most ``training_docs`` labels (1 for good, 0 for bad).
 
     The sample is the rows whose ids have the smallest hashes, so it is the same
     in every run. Only features of its lines reach the driver. Without any
@@ -153,8 +153,10 @@ def fit(docs: DataFrame, text: str = "text", label: str = "quality", doc_id: str
             sizes += (counts * FEATURES).tolist()
         return [list_column(np.concatenate(flat).astype(np.int16), sizes, pa.int16())]
 
-    chosen = docs.where(F.col(label).isNotNull()).orderBy(F.xxhash64(doc_id), doc_id).limit(training_docs)
-    rows = add_columns(chosen.select(F.col(label).alias("label"), F.col(text).alias("text")), "text",
+    known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("labelled"), F.col(label).alias("label"))
+    chosen = known.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(training_docs)
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
+    rows = add_columns(texts.select("label", "text"), "text",
                        "lines array<smallint>", make, keep_text=False).toPandas()
     weights, moves = np.zeros(3 * FEATURES * BINS + 1), np.zeros((2, 2))
     if not len(rows):

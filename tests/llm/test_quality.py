@@ -44,6 +44,6 @@ def test_held_out_documents(spark, sf001):
 
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a\nb", None), (2, None, None)], "doc_id long, text string, quality int")
-    model = quality.fit(docs)
+    model = quality.fit(docs.select("doc_id", "text"), docs)
     assert [r.score for r in quality.score(docs, model).collect()] == [0.5, 0.5]
     assert quality.score(docs.limit(0), model).count() == 0
