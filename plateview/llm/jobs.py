@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, quality, warc
+from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, pii, quality, warc
 from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LEAST_QUALITY = 0.3
+EXAMPLES = 300
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -122,3 +123,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats an earlier line of the corpus, with the earliest line it is like."""
     return linedup.find_repeats(read(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as ``kind:start:end``.
+
+    The field is trained on the first EXAMPLES documents by hash that have digits
+    or an @, labelled by the fixed patterns.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    examples = docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(EXAMPLES)
+    field = pii.fit([(r.text, pii.pattern_spans(r.text)) for r in examples.collect()])
+    found = pii.find(docs, field, keep_text=False)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    ordered = F.concat(*[F.array_sort(F.filter(F.concat("base", "added"), lambda s, k=kind: s["kind"] == k)) for kind in pii.KINDS])
+    return found.select(
+        "doc_id", *[count(kind) for kind in pii.KINDS],
+        F.sha2(written("base"), 256).alias("base_sha256"), written(ordered).alias("spans"),
+    )
