@@ -24,12 +24,16 @@ _HASH_BITS = 56
 
 def shingles(line: Column) -> Column:
     """Hashes of all five words in a row; of the whole line if it has fewer; null if it has none."""
+    def of(words: Column) -> Column:
+        rows = F.transform(
+            F.sequence(F.lit(1), F.size(words) - SIZE + 1),
+            lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(SIZE)]),
+        )
+        return F.when(F.size(words) >= SIZE, rows).when(F.size(words) > 0, F.array(F.xxhash64(words)))
+
+    # As a lambda's argument the words are split once, not once for each shingle.
     words = F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
-    rows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - SIZE + 1),
-        lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(SIZE)]),
-    )
-    return F.when(F.size(words) >= SIZE, rows).when(F.size(words) > 0, F.array(F.xxhash64(words)))
+    return F.transform(F.array(words), of)[0]
 
 
 def _bucket(shingle: Column) -> Column:
@@ -63,11 +67,11 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     copies = lines.join(firsts, "same").where(where != F.col("at"))
 
     counts = sets.select(F.explode("set").alias("s")).groupBy(_bucket(F.col("s")).alias("b")).count().collect()
-    level = ["0"] * BUCKETS
+    levels = bytearray(BUCKETS)
     for row in counts:
-        level[row["b"]] = str(int(4 * math.log2(row["count"])))
-    levels = F.split(F.lit(",".join(level)), ",").cast("array<bigint>")
-    rank = lambda s: F.shiftleft(F.get(levels, _bucket(s)), _HASH_BITS) + s.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
+        levels[row["b"]] = min(127, int(4 * math.log2(row["count"])))
+    level = lambda s: F.ascii(F.substring(F.lit(levels), _bucket(s) + 1, F.lit(1)).cast("string")).cast("long")
+    rank = lambda s: F.shiftleft(level(s), _HASH_BITS) + s.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
     ranked = sets.join(firsts.select("at.*"), ["doc_id", "line"], "left_semi").select(
         where.alias("at"), F.size("set").alias("n"), F.sort_array(F.transform("set", rank)).alias("set")
     )

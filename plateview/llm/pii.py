@@ -30,7 +30,7 @@ SHAPES = 1 << 12
 ROUNDS = 80
 _NOTABLE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
-_RUNS = [(re.compile(r"[0-9]{4,}"), "N"), (re.compile(r"[0-9]+"), "n"), (re.compile(r"[^\W\d_NnA]+"), "A")]
+_RUNS = [(re.compile(r"[^\W\d_]\w*"), "A"), (re.compile(r"[0-9]{4,}"), "N"), (re.compile(r"[0-9]+"), "n")]
 
 Span = tuple[str, int, int]
 
@@ -135,6 +135,7 @@ def fit(labelled: list[tuple[str, list[Span]]]) -> Field:
             data.append((features(window), np.array(truth)))
     n = len(KINDS) + 1
     weights, moves = np.zeros((3 * SHAPES, n)), np.zeros((n, n))
+    spread = np.zeros_like(weights)
     for _ in range(ROUNDS if data else 0):
         slope, turn, total = -0.01 * weights, -0.01 * moves, sum(len(y) for _, y in data)
         for at, truth in data:
@@ -142,7 +143,8 @@ def fit(labelled: list[tuple[str, list[Span]]]) -> Field:
             np.add.at(slope, at, (np.eye(n)[truth] - chance)[:, None, :])
             np.add.at(turn, (truth[:-1], truth[1:]), 1)
             turn -= expected
-        weights, moves = weights + 30 * slope / total, moves + 3 * turn / total
+        spread += (slope / total) ** 2
+        weights, moves = weights + 0.5 * slope / total / np.sqrt(spread + 1e-12), moves + turn / total
     return Field(weights, moves)
 
 
