@@ -16,7 +16,7 @@ from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LEAST_QUALITY = 0.3
-EXAMPLES = 300
+EXAMPLES = 150
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -27,7 +27,7 @@ PATTERNS = {
 # Words with a digit or an @ can be personal data; the field sees this many more on either side.
 CONTEXT = 3
 SHAPES = 1 << 12
-ROUNDS = 80
+ROUNDS = 120
 _NOTABLE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
 _RUNS = [(re.compile(r"[^\W\d_]\w*"), "A"), (re.compile(r"[0-9]{4,}"), "N"), (re.compile(r"[0-9]+"), "n")]
@@ -144,7 +144,7 @@ def fit(labelled: list[tuple[str, list[Span]]]) -> Field:
             np.add.at(turn, (truth[:-1], truth[1:]), 1)
             turn -= expected
         spread += (slope / total) ** 2
-        weights, moves = weights + 0.5 * slope / total / np.sqrt(spread + 1e-12), moves + turn / total
+        weights, moves = weights + slope / total / np.sqrt(spread + 1e-12), moves + turn / total
     return Field(weights, moves)
 
 

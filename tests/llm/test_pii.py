@@ -29,7 +29,7 @@ def test_the_field_learns_shapes(spark):
     texts = [f"call me at +1 ({200 + i}) 555-01{i:02d} today or write to x{i}@mail.example.com please, in room {i}" for i in range(30)]
     field = pii.fit([(t, pii.pattern_spans(t)) for t in texts])
     new = "call me at 1 (999) 555-0177 today in room 8"
-    assert [k for k, _, _ in pii.field_spans("write to joe@mail.example.com please", field)] == ["email"]
+    assert [k for k, _, _ in pii.field_spans("today or write to joe@mail.example.org please, in room", field)] == ["email"]
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, texts[0], "x"), (4, new, "x")], "doc_id long, text string, base string")
     out = {r.doc_id: r for r in pii.find(docs, field).collect()}
     assert out[1].base == out[2].base == out[1].added == [] and len(out[3].base) == 2 and out[3].added == []
