@@ -21,7 +21,7 @@ def parse_day_first(c: str | Column, fmt: str = DAY_FIRST) -> Column:
     if fmt != DAY_FIRST:
         return F.try_to_date(c, fmt)
     # Year 0000 names no calendar day (the era goes from 1 BC to AD 1).
-    shaped = c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$") & ~c.endswith("-0000")
+    shaped = c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z") & ~c.endswith("-0000")
     return F.when(shaped, F.try_to_date(c, fmt))
 
 

@@ -26,7 +26,7 @@ PY_DIGIT_CLASS = (
     "\\u2460-\\u2468\\u24EA]"
 )
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -59,7 +59,7 @@ def normalize_category(c: str | Column) -> Column:
 def ascii_digits_to_long(c: str | Column) -> Column:
     """A bigint when the text is ASCII digits that fit 64 bits, else null."""
     c = col_of(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def signed_id_to_long(c: str | Column) -> Column:
@@ -68,18 +68,18 @@ def signed_id_to_long(c: str | Column) -> Column:
     Leading zeros are allowed; anything else, or a value outside 64 bits, is null.
     """
     t = F.trim(col_of(c))
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def strip_point_zero(c: str | Column) -> Column:
     """Remove one trailing '.0', the mark of a number read as a float."""
-    return F.regexp_replace(col_of(c), r"\.0$", "")
+    return F.regexp_replace(col_of(c), r"\.0\z", "")
 
 
 def digits_to_int(c: str | Column) -> Column:
     """An int when the text is ASCII digits that fit 32 bits, else null."""
     c = col_of(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def decimal_to_double(c: str | Column) -> Column:
@@ -102,7 +102,7 @@ def search_term(c: str | Column) -> Column:
 
 def is_py_digits(c: str | Column) -> Column:
     """True when the text is non-empty and every character is a digit, as str.isdigit()."""
-    return col_of(c).rlike(f"^{PY_DIGIT_CLASS}+$")
+    return col_of(c).rlike(f"^{PY_DIGIT_CLASS}+\\z")
 
 
 def integral_text(c: str | Column) -> Column:

@@ -102,7 +102,7 @@ def zipcode_text(docs: DataFrame) -> DataFrame:
         "_id",
         integral_text(nullify_nan("zipcode")).alias("zipcode_text"),
         integral_text(nullify_nan("phone")).alias("phone_text"),
-        nullify_nan("score").cast("int").alias("score_int"),
+        nullify_nan("score").try_cast("int").alias("score_int"),
     )
 
 
@@ -154,9 +154,9 @@ def documents_to_clean_rows(docs: DataFrame, tokens=MISSING_TOKENS) -> DataFrame
         "camis": F.col("camis"),
         "zipcode": integral_text("zipcode"),
         "phone": integral_text("phone"),
-        "score": F.col("score").cast("int"),
-        "latitude": F.coalesce(F.col("lat"), F.col("latitude"), F.try_element_at(coords, F.lit(2))),
-        "longitude": F.coalesce(F.col("lng"), F.col("longitude"), F.try_element_at(coords, F.lit(1))),
+        "score": F.col("score").try_cast("int"),
+        "latitude": F.coalesce(F.col("lat"), F.col("latitude"), nullify_nan(F.try_element_at(coords, F.lit(2)))),
+        "longitude": F.coalesce(F.col("lng"), F.col("longitude"), nullify_nan(F.try_element_at(coords, F.lit(1)))),
     }
     for c in CATEGORY_COLUMNS:
         rules[c] = normalize_category(c)

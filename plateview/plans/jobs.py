@@ -496,7 +496,8 @@ def answered_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = store(spark, data_dir)
     key = (spark.sparkContext.applicationId, s.root,
-           input_signature(table_path(data_dir, "list_requests")))
+           input_signature(table_path(data_dir, "list_requests")),
+           input_signature(table_path(data_dir, "neighborhoods")))
     path = _ANSWERED.get(key)
     if path is None:
         path = scratch_path(spark, "answered")

@@ -167,16 +167,14 @@ class LazyProfileStore(ProfileStore):
 
     def profiles(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.profiles_path}/_SUCCESS"):
-            fold_profiles(_spread(self.clean_rows())).sortWithinPartitions("camis").write.mode(
-                "errorifexists"
-            ).parquet(self.profiles_path)
+            fold_profiles(_spread(self.clean_rows())).sortWithinPartitions("camis").write.mode("overwrite").parquet(self.profiles_path)
         return super().profiles(spark)
 
     def history(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.history_path}/_SUCCESS"):
             history_entries(_spread(self.clean_rows())).sortWithinPartitions(
                 "camis", "pos"
-            ).write.mode("errorifexists").parquet(self.history_path)
+            ).write.mode("overwrite").parquet(self.history_path)
         return super().history(spark)
 
 
