@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, pii, quality, warc
+from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, passages, pii, quality, warc
 from plateview.session import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -125,6 +125,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return linedup.find_repeats(read(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again, with a digest of the rest."""
+    cut = passages.remove_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans as ``kind:start:end``.
 
