@@ -22,17 +22,17 @@ BUCKETS = 1 << 14
 _HASH_BITS = 56
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of all five words in a row; of the whole line if it has fewer; null if it has none."""
+def split_words(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+
+
+def shingles(words: Column) -> Column:
+    """Hashes of all five words in a row, or of the whole line if it has fewer."""
     def of(words: Column) -> Column:
-        rows = F.transform(
-            F.sequence(F.lit(1), F.size(words) - SIZE + 1),
-            lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(SIZE)]),
-        )
-        return F.when(F.size(words) >= SIZE, rows).when(F.size(words) > 0, F.array(F.xxhash64(words)))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SIZE + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SIZE)))
 
     # As a lambda's argument the words are split once, not once for each shingle.
-    words = F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
     return F.transform(F.array(words), of)[0]
 
 
@@ -54,17 +54,23 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     more than once, equal lines at the same place count as one.
     """
     spark = docs.sparkSession
+    folder = scratch_path(spark, "line-sets")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     split = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "words")
-    )
-    sets = split.select("doc_id", "line", F.array_distinct(shingles(F.col("words"))).alias("set")).where("set is not null")
+        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text")
+    ).where(F.col("text").rlike(r"\S"))
+    keyed = split.withColumn("same", F.xxhash64(split_words(F.col("text"))))
     where = F.struct("doc_id", "line")
-    folder = scratch_path(spark, "line-sets")
-    keyed = sets.select("doc_id", "line", F.xxhash64(F.array_sort("set"), F.size("set")).alias("same"))
-    keyed.write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    firsts = lines.groupBy("same").agg(F.min(where).alias("at"))
-    copies = lines.join(firsts, "same").where(where != F.col("at"))
+    # Only the first of equal lines is compared with others.
+    unlike = keyed.groupBy("same").agg(F.min(F.struct("doc_id", "line", "text")).alias("at"))
+    unlike = unlike.select("same", "at.doc_id", "at.line", split_words(F.col("at.text")).alias("words"))
+    sets = stored(unlike.select("same", "doc_id", "line", F.array_distinct(shingles(F.col("words"))).alias("set")), "sets")
+    firsts = sets.select("same", where.alias("at"))
+    copies = keyed.drop("text").join(firsts, "same").where(where != F.col("at"))
 
     counts = sets.select(F.explode("set").alias("s")).groupBy(_bucket(F.col("s")).alias("b")).count().collect()
     levels = bytearray(BUCKETS)
@@ -72,7 +78,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
         levels[row["b"]] = min(127, int(4 * math.log2(row["count"])))
     level = lambda s: F.ascii(F.substring(F.lit(levels), _bucket(s) + 1, F.lit(1)).cast("string")).cast("long")
     rank = lambda s: F.shiftleft(level(s), _HASH_BITS) + s.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
-    ranked = sets.join(firsts.select("at.*"), ["doc_id", "line"], "left_semi").select(
+    ranked = sets.select(
         where.alias("at"), F.size("set").alias("n"), F.sort_array(F.transform("set", rank)).alias("set")
     )
     length = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
@@ -82,15 +88,15 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Compare the full sets of ``(at, other_at)``; keep the pairs that are alike."""
-        other = ranked.select(F.col("at").alias("other_at"), F.col("set").alias("other_set"))
+        own = sets.select(where.alias("at"), "set")
+        other = sets.select(where.alias("other_at"), F.col("set").alias("other_set"))
         common = F.size(F.array_intersect("set", "other_set"))
         return (
-            pairs.distinct().join(ranked, "at").join(other, "other_at")
+            pairs.join(own, "at").join(other, "other_at")
             .where(common * (100 + percent) >= percent * (F.size("set") + F.size("other_set"))).select("at", "other_at")
         )
 
-    alike(shared.select("at", "other_at")).write.parquet(f"{folder}/near-first")
-    near_first = spark.read.parquet(f"{folder}/near-first")
+    near_first = stored(alike(stored(shared.select("at", "other_at").distinct(), "pairs")), "near-first")
     # Lines unlike the earliest that shares a shingle may still be like a later one that comes before them.
     others = heads.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     room = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
@@ -100,7 +106,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
         .where((F.col("other_at") < F.col("at")) & (room >= _least_common("n", "other_n", percent)))
         .select("at", "other_at")
     )
-    near = near_first.union(alike(rest)).groupBy("at").agg(F.min("other_at").alias("first"))
+    near = near_first.union(alike(stored(rest.distinct(), "other-pairs"))).groupBy("at").agg(F.min("other_at").alias("first"))
     found = copies.select(where.alias("at"), F.col("at").alias("first")).union(near)
     return found.groupBy("at").agg(F.min("first").alias("first")).select(
         "at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")
