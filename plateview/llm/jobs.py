@@ -147,7 +147,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.find(docs, field, keep_text=False)
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    ordered = F.concat(*[F.array_sort(F.filter(F.concat("base", "added"), lambda s, k=kind: s["kind"] == k)) for kind in pii.KINDS])
+    of_kind = lambda kind: F.filter(F.concat("base", "added"), lambda s: s["kind"] == kind)
+    ordered = F.concat(*[F.array_sort(of_kind(kind)) for kind in pii.KINDS])
     return found.select(
         "doc_id", *[count(kind) for kind in pii.KINDS],
         F.sha2(written("base"), 256).alias("base_sha256"), written(ordered).alias("spans"),

@@ -44,7 +44,7 @@ def luhn(digits: str) -> bool:
 def _holds(kind: str, text: str) -> bool:
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in text.split(".")))
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15

@@ -1,5 +1,6 @@
 """Personal data in made-up texts: patterns, the field's best labels, and odd rows."""
 
+import hashlib
 from itertools import product
 
 import numpy as np
@@ -37,3 +38,14 @@ def test_the_field_learns_shapes(spark):
 
 def test_job_on_odd_tables(spark, odd):
     assert jobs.personal_data(spark, odd).count() == jobs.read(spark, odd, "documents").count()
+
+
+def test_job_counts_and_orders_spans(spark, sf0001):
+    """Counts and digest follow from the fixed patterns, and the spans hold at least those."""
+    texts = {r.doc_id: r.text or "" for r in jobs.read(spark, sf0001, "documents").collect()}
+    for row in jobs.personal_data(spark, sf0001).collect():
+        base = [s for kind in pii.KINDS for s in sorted(pii.pattern_spans(texts[row.doc_id])) if s[0] == kind]
+        assert [row[f"n_{kind}"] for kind in pii.KINDS] == [sum(s[0] == kind for s in base) for kind in pii.KINDS]
+        written = [":".join(map(str, s)) for s in base]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row.spans.split(",")) | {""}
