@@ -1,43 +1,139 @@
-"""Remove lines that repeat an earlier line, exactly or nearly, with Spark's own functions only.
+"""Remove lines that repeat an earlier line, exactly or nearly.
 
 A line is the set of its five-word shingles. Two lines are alike if their
 Jaccard similarity is at least ``percent`` / 100. With all sets sorted by
 rarity, lines can only be alike if they share one of their first few shingles,
 so the join runs on those; lengths and places in the sets rule out more pairs
-before the full sets are compared.
+before the full sets are compared. Tasks make the sets in numpy; joins and
+minima are Spark's.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateview.llm.arrow import list_column, slices, text_runs
+from plateview.llm.shingles import mix, span_hashes, text_shingles, word_spans
 from plateview.session import scratch_path
 
 SIZE = 5
 # Rarity is known by bucket of shingles: this many numbers, whatever the size of the corpus.
 BUCKETS = 1 << 14
 _HASH_BITS = 56
-
-
-def split_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
-
-
-def shingles(words: Column) -> Column:
-    """Hashes of all five words in a row, or of the whole line if it has fewer."""
-    def of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SIZE + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SIZE)))
-
-    # As a lambda's argument the words are split once, not once for each shingle.
-    return F.transform(F.array(words), of)[0]
-
-
-def _bucket(shingle: Column) -> Column:
-    return F.pmod(shingle, F.lit(BUCKETS)).cast("int")
+_NEW_LINE = 10
+
+
+def line_shingles(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles of all lines that have words: ``(hashes, number of the line of each, text of each line, its place there)``."""
+    begin, end, text = word_spans(data, offsets)
+    breaks = np.flatnonzero(data == _NEW_LINE)
+    before = np.searchsorted(breaks, begin)
+    # Grows from one line to the next, also where a text ends without a line break.
+    _, first, number = np.unique(before + text, return_index=True, return_inverse=True)
+    hashes, owner = text_shingles(span_hashes(data, begin, end), number, SIZE)
+    return hashes, owner, text[first], before[first] - np.searchsorted(breaks, offsets[text[first]])
+
+
+def rank_sets(hashes: np.ndarray, owner: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, rarest first, as numbers in that order; and how many each line has."""
+    ranks = levels[hashes % np.uint64(BUCKETS)] << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS)
+    order = np.lexsort((ranks, owner))
+    ranks, owner = ranks[order], owner[order]
+    new = np.ones(len(ranks), bool)
+    new[1:] = (ranks[1:] != ranks[:-1]) | (owner[1:] != owner[:-1])
+    return ranks[new].astype(np.int64), np.bincount(owner[new])
+
+
+def count_levels(texts: DataFrame) -> np.ndarray:
+    """How common the shingles of each bucket are, on a logarithmic scale from 0 to 127."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for _, offsets, data in text_runs(batch.column("text")):
+                hashes = line_shingles(offsets, data)[0]
+                counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "lines"])
+
+    levels = np.zeros(BUCKETS, np.uint64)
+    for row in texts.select("text").mapInArrow(count, "bucket long, lines long").groupBy("bucket").agg(F.sum("lines").alias("lines")).collect():
+        levels[row["bucket"]] = min(127, int(4 * np.log2(max(row["lines"], 1))))
+    return levels
+
+
+def line_heads(texts: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """``(doc_id, line, same, n, heads)`` for each line with words.
+
+    ``same`` is equal for equal sets, ``n`` their size and ``heads`` the rarest
+    shingles, of which any line that is alike has at least one among its own.
+    """
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for row, offsets, data in text_runs(batch.column("text")):
+                hashes, owner, text, line = line_shingles(offsets, data)
+                if not len(line):
+                    continue
+                ranks, n = rank_sets(hashes, owner, levels)
+                first = np.cumsum(n) - n
+                length = n - -(-n * percent // 100) + 1
+                heads = ranks[np.arange(len(ranks)) - np.repeat(first, n) < np.repeat(length, n)]
+                same = np.add.reduceat(mix(ranks.view(np.uint64)), first).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row + text)), pa.array(line.astype(np.int32)), pa.array(same),
+                     pa.array(n.astype(np.int32)), list_column(heads, length, pa.int64())],
+                    ["doc_id", "line", "same", "n", "heads"],
+                )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(make, f"doc_id {kind}, line int, same long, n int, heads array<long>")
+
+
+def line_sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``(doc_id, line, set)`` for the lines whose numbers are in the column ``lines`` of their text."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            wanted = batch.column("lines")
+            for row, offsets, data in text_runs(batch.column("text")):
+                hashes, owner, text, line = line_shingles(offsets, data)
+                if not len(line):
+                    continue
+                own = wanted.slice(row, len(offsets) - 1)
+                pairs = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy()) << 32 | own.flatten().to_numpy()
+                asked = np.isin(text << 32 | line, pairs)
+                chosen = asked[owner]
+                ranks, n = rank_sets(hashes[chosen], (np.cumsum(asked) - 1)[owner[chosen]], levels)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row + text[asked])), pa.array(line[asked].astype(np.int32)),
+                     list_column(ranks, n, pa.int64())],
+                    ["doc_id", "line", "set"],
+                )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(make, f"doc_id {kind}, line int, set array<long>")
+
+
+def drop_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows whose shingle no neighbour has, from rows sorted by shingle.
+
+    The first and last row of a partition stay, since their shingle may go on in the next.
+    """
+    held, shared = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+        shingle = rows.column("shingle").to_numpy()
+        equal = shingle[1:] == shingle[:-1]
+        keep = np.concatenate([[shared], equal])
+        keep[:-1] |= equal
+        yield rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1]))
+        held, shared = rows.slice(len(rows) - 1), keep[-1]
+    if held is not None:
+        yield held
 
 
 def _least_common(n: str, other: str, percent: int) -> Column:
@@ -51,7 +147,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     Lines are numbered from 0 and ordered by document id, then number;
     ``first_*`` names the earliest line found to be like it. Lines without
     words, null texts and rows with a null id are left alone. If an id occurs
-    more than once, equal lines at the same place count as one.
+    more than once, equal lines at the same place count as one. A-Z count as a-z.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "line-sets")
@@ -60,31 +156,22 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    split = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text")
-    ).where(F.col("text").rlike(r"\S"))
-    keyed = split.withColumn("same", F.xxhash64(split_words(F.col("text"))))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
+    levels = count_levels(texts)
+    lines = stored(line_heads(texts, levels, percent), "lines")
     where = F.struct("doc_id", "line")
     # Only the first of equal lines is compared with others.
-    unlike = keyed.groupBy("same").agg(F.min(F.struct("doc_id", "line", "text")).alias("at"))
-    unlike = unlike.select("same", "at.doc_id", "at.line", split_words(F.col("at.text")).alias("words"))
-    sets = stored(unlike.select("same", "doc_id", "line", F.array_distinct(shingles(F.col("words"))).alias("set")), "sets")
-    firsts = sets.select("same", where.alias("at"))
-    copies = keyed.drop("text").join(firsts, "same").where(where != F.col("at"))
-
-    counts = sets.select(F.explode("set").alias("s")).groupBy(_bucket(F.col("s")).alias("b")).count().collect()
-    levels = bytearray(BUCKETS)
-    for row in counts:
-        levels[row["b"]] = min(127, int(4 * math.log2(row["count"])))
-    level = lambda s: F.ascii(F.substring(F.lit(levels), _bucket(s) + 1, F.lit(1)).cast("string")).cast("long")
-    rank = lambda s: F.shiftleft(level(s), _HASH_BITS) + s.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
-    ranked = sets.select(
-        where.alias("at"), F.size("set").alias("n"), F.sort_array(F.transform("set", rank)).alias("set")
-    )
-    length = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    heads = ranked.select("at", "n", F.posexplode(F.slice("set", F.lit(1), length)).alias("place", "shingle")).repartition("shingle")
-    earliest = heads.groupBy("shingle").agg(F.min("at").alias("other_at"), F.count("*").alias("lines")).where("lines > 1")
-    shared = heads.join(earliest, "shingle").where("at != other_at")
+    firsts = lines.groupBy("same").agg(F.min(where).alias("first"))
+    copies = lines.select("same", where.alias("at")).join(firsts, "same").where("at != first").select("at", "first")
+    unlike = lines.groupBy("same").agg(F.min(where).alias("at"), F.first("n").alias("n"), F.first("heads").alias("heads"))
+    heads = unlike.select("at.doc_id", "at.line", "n", F.posexplode("heads").alias("place", "shingle"))
+    ordered = heads.repartitionByRange("shingle", "doc_id", "line").sortWithinPartitions("shingle")
+    shared = stored(ordered.mapInArrow(drop_unique, heads.schema), "shared").select("shingle", where.alias("at"), "n", "place")
+
+    earliest = shared.groupBy("shingle").agg(F.min("at").alias("other_at"), F.count("*").alias("lines")).where("lines > 1")
+    tied = shared.join(earliest, "shingle")
+    numbers = tied.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
+    sets = stored(line_sets(texts.join(numbers, "doc_id"), levels), "sets")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Compare the full sets of ``(at, other_at)``; keep the pairs that are alike."""
@@ -96,19 +183,19 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
             .where(common * (100 + percent) >= percent * (F.size("set") + F.size("other_set"))).select("at", "other_at")
         )
 
-    near_first = stored(alike(stored(shared.select("at", "other_at").distinct(), "pairs")), "near-first")
+    later = tied.where("at != other_at")
+    near_first = stored(alike(later.select("at", "other_at").distinct()), "near-first")
     # Lines unlike the earliest that shares a shingle may still be like a later one that comes before them.
-    others = heads.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
+    others = shared.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     room = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
     rest = (
-        shared.where("lines > 2").drop("other_at").join(near_first.select("at"), "at", "left_anti")
+        later.where("lines > 2").drop("other_at").join(near_first.select("at"), "at", "left_anti")
         .join(others, "shingle")
         .where((F.col("other_at") < F.col("at")) & (room >= _least_common("n", "other_n", percent)))
         .select("at", "other_at")
     )
-    near = near_first.union(alike(stored(rest.distinct(), "other-pairs"))).groupBy("at").agg(F.min("other_at").alias("first"))
-    found = copies.select(where.alias("at"), F.col("at").alias("first")).union(near)
-    return found.groupBy("at").agg(F.min("first").alias("first")).select(
+    near = near_first.union(alike(rest.distinct())).select("at", F.col("other_at").alias("first"))
+    return copies.union(near).groupBy("at").agg(F.min("first").alias("first")).select(
         "at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")
     )
 
