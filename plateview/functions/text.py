@@ -108,18 +108,18 @@ def is_py_digits(c: str | Column) -> Column:
 def integral_text(c: str | Column) -> Column:
     """Digit text of a double that holds an integer (11201.0 gives '11201').
 
-    A value with a fraction keeps its shortest plain decimal text; NaN and null
-    give null.
+    A value with a fraction keeps its shortest decimal text, written without an
+    exponent unless it is closer to 0 than 1e-20; NaN and null give null.
     """
     c = col_of(c)
-    plain = F.coalesce(
-        F.regexp_replace(
-            F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ""
-        ),
-        c.cast("string"),
+    shortest = c.cast("string")
+    # Doubles over 1e7 have at most nine decimals, those under 1 no digits before the point.
+    plain = F.when(F.abs(c) < 1, shortest.try_cast("decimal(38,37)").cast("string")).otherwise(
+        shortest.try_cast("decimal(38,12)").cast("string")
     )
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
         .when((c == F.floor(c)) & (F.abs(c) < 9.2e18), c.cast("bigint").cast("string"))
-        .otherwise(plain)
+        .when(shortest.contains("E") & F.abs(c).between(1e-20, 9.2e18), F.regexp_replace(plain, "0+$", ""))
+        .otherwise(shortest)
     )

@@ -193,7 +193,8 @@ def recency_order(clean: DataFrame, num_partitions: int | None = None) -> DataFr
     """Cleaned rows newest first, with the dense rank of their (inspection, grade) date pair.
 
     The distinct date pairs are ranked with ``ordinal_positions`` and joined
-    back. They are bounded by the calendar, far fewer than rows, so they are
+    back. Within a rank rows are sorted by ``camis``, so a date pair that many rows
+    share is spread over several sort tasks. The pairs are bounded by the calendar, far fewer than rows, so they are
     broadcast once counted; the rows are never shuffled by a hot pair (such as
     the placeholder date of restaurants not yet inspected).
     """
@@ -205,7 +206,7 @@ def recency_order(clean: DataFrame, num_partitions: int | None = None) -> DataFr
     return joined.select(
         "camis", "inspection_date", "grade_date",
         F.col("recency_rank").cast("long").alias("recency_rank"),
-    ).orderBy("recency_rank")
+    ).orderBy("recency_rank", "camis")
 
 
 def explode_history(history: DataFrame) -> DataFrame:

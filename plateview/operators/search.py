@@ -121,11 +121,7 @@ def search_route(neighborhoods: DataFrame, term: str) -> str:
     Deciding needs one fact about the data, whether any neighbourhood name
     contains the term; that is a bounded lookup on the dimension table.
     """
-    spark = neighborhoods.sparkSession
-    info = spark.range(1).select(
-        is_py_digits(normalized_term(term)).alias("digits")
-    ).first()
-    if info["digits"]:
+    if term.strip().isdigit():
         return "zip"
     if not match_neighborhoods(neighborhoods, term).isEmpty():
         return "neighborhood"

@@ -59,20 +59,22 @@ def list_rows(selected: DataFrame) -> DataFrame:
 
 
 def find_restaurants(profiles: DataFrame, neighborhoods: DataFrame, borough=None, cuisine=None,
-                     grade=None, search_term=None, limit: int | None = search.DEFAULT_LIMIT):
+                     grade=None, search_term=None, limit: int | None = search.DEFAULT_LIMIT,
+                     neighborhood=None, zipcode=None):
     """The restaurant list: facets, one search route, at most ``limit`` rows by lowest camis."""
     return list_rows(select_restaurants(profiles, neighborhoods, borough, cuisine, grade,
-                                        search_term, limit))
+                                        search_term, limit, neighborhood, zipcode))
 
 
 def map_layer(profiles: DataFrame, neighborhoods: DataFrame, borough=None, cuisine=None,
-              grade=None, search_term=None, limit: int | None = search.DEFAULT_LIMIT):
+              grade=None, search_term=None, limit: int | None = search.DEFAULT_LIMIT,
+              neighborhood=None, zipcode=None):
     """Markers for the result list and, as a side output, the map view over them.
 
     Returns ``(markers, bounds)``; markers are built from the capped list.
     """
     selected = select_restaurants(profiles, neighborhoods, borough, cuisine, grade,
-                                  search_term, limit)
+                                  search_term, limit, neighborhood, zipcode)
     rows = selected.withColumn("list_grade", F.coalesce("list_grade", "grade"))
     m = geo.markers(rows)
     return m, geo.map_bounds(m)

@@ -22,6 +22,7 @@ from plateview.functions import labels as L
 from plateview.functions.dates import format_iso
 from plateview.functions.text import MISSING_TOKENS
 from plateview.operators import bulk, cleaning, geo, profiles as P, search, validation
+from plateview.operators.search import DEFAULT_LIMIT
 from plateview.plans import api
 from plateview.plans import maintenance
 from plateview.plans.maintenance import VersionedProfiles
@@ -221,7 +222,7 @@ def explode_history(spark, data_dir):
     return P.explode_history(stored_history(spark, data_dir))
 
 
-def cap_results(spark, data_dir, n=search.DEFAULT_LIMIT):
+def cap_results(spark, data_dir, n=DEFAULT_LIMIT):
     """Positions of the ``n`` profiles with the lowest ids."""
     p = stored_profiles(spark, data_dir).select("camis")
     return search.cap_results(p, n, pos="pos").select("camis", "pos")
@@ -307,27 +308,25 @@ def filter_zipcode(spark, data_dir, zipcode="11215"):
 def lookup_restaurant(spark, data_dir, camis="30075123"):
     """The profile of one restaurant with its history, found by the id text."""
     s = store(spark, data_dir)
-    found = search.lookup_restaurant(s.profiles(spark), camis)
-    return s.nested(spark, ids=found).select(*PROFILE_COLUMNS)
+    number = search.parse_camis(camis)
+    wanted = F.lit(False) if number is None else F.col("camis") == F.lit(number).cast("bigint")
+    return s.nested(spark, only=wanted).select(*PROFILE_COLUMNS)
 
 
 # The list and its map ------------------------------------------------------
 
-LIST_EXAMPLE = {"borough": "Brooklyn", "search_term": "pizza"}
-
-
 def find_restaurants(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None,
-                     search_term="pizza", limit=search.DEFAULT_LIMIT):
+                     search="pizza", limit=DEFAULT_LIMIT, neighborhood=None, zipcode=None):
     """The result list: facets, one search route, at most ``limit`` rows."""
     return api.find_restaurants(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir),
-                                borough, cuisine, grade, search_term, limit)
+                                borough, cuisine, grade, search, limit, neighborhood, zipcode)
 
 
 def map_layer_and_bounds(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None,
-                         search_term="pizza", limit=search.DEFAULT_LIMIT):
+                         search="pizza", limit=DEFAULT_LIMIT, neighborhood=None, zipcode=None):
     """Markers of the result list and the map view over them."""
     return api.map_layer(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir),
-                         borough, cuisine, grade, search_term, limit)
+                         borough, cuisine, grade, search, limit, neighborhood, zipcode)
 
 
 def map_layer(spark, data_dir, **kwargs):
@@ -496,8 +495,8 @@ def answered_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = store(spark, data_dir)
     key = (spark.sparkContext.applicationId, s.root,
-           input_signature(table_path(data_dir, "list_requests")),
-           input_signature(table_path(data_dir, "neighborhoods")))
+           input_signature(spark, table_path(data_dir, "list_requests")),
+           input_signature(spark, table_path(data_dir, "neighborhoods")))
     path = _ANSWERED.get(key)
     if path is None:
         path = scratch_path(spark, "answered")

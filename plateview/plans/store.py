@@ -7,12 +7,11 @@ where filters on ``camis``, ``boro`` or ``zipcode`` reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateview.operators.bulk import profile_texts
@@ -21,10 +20,6 @@ from plateview.operators.textmatch import gram_frequencies, text_index
 from plateview.session import join_null_safe, path_exists, scratch_path
 
 
-# Most ids a history lookup passes to the scans as a literal list.
-ID_LIST_LIMIT = 1000
-
-
 @dataclass(frozen=True)
 class ProfileStore:
     """Location of a built store.
@@ -60,27 +55,20 @@ class ProfileStore:
         """Stored history entries: camis, pos and the nine entry fields."""
         return spark.read.parquet(self.history_path)
 
-    def nested(self, spark: SparkSession, ids: DataFrame | None = None) -> DataFrame:
-        """Profiles with their ``violations`` array, for the restaurants in ``ids`` if given.
+    def nested(self, spark: SparkSession, ids: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+        """Profiles with their ``violations`` array, for the restaurants in ``ids`` or passing ``only``.
 
-        Restricting to ``ids`` (a frame with a camis column) happens before the
-        arrays are gathered, so only the wanted restaurants are assembled. A
-        short id list (a lookup, a capped result list) becomes an ``IN`` filter
-        that reaches both Parquet scans; a long one is a semi-join.
+        Both narrow the rows before the arrays are gathered, so only the wanted
+        restaurants are assembled. ``ids`` is a frame with a camis column;
+        ``only`` is a condition on camis, which reaches both Parquet scans.
         """
         profiles, history = self.profiles(spark), self.history(spark)
+        if only is not None:
+            profiles, history = profiles.where(only), history.where(only)
         if ids is not None:
             keys = ids.select("camis").distinct()
-            few = [r["camis"] for r in keys.limit(ID_LIST_LIMIT + 1).collect()]
-            if len(few) <= ID_LIST_LIMIT:
-                known = [v for v in few if v is not None]
-                wanted = F.col("camis").isin(known) if known else F.lit(False)
-                if None in few:
-                    wanted = wanted | F.col("camis").isNull()
-                profiles, history = profiles.where(wanted), history.where(wanted)
-            else:
-                profiles = join_null_safe(profiles, keys, ["camis"], "left_semi")
-                history = join_null_safe(history, keys, ["camis"], "left_semi")
+            profiles = join_null_safe(profiles, keys, ["camis"], "left_semi")
+            history = join_null_safe(history, keys, ["camis"], "left_semi")
         return nest_history(profiles, history)
 
     def text_index(self, spark: SparkSession) -> DataFrame:
@@ -181,19 +169,14 @@ class LazyProfileStore(ProfileStore):
 _BUILT: dict[tuple, ProfileStore] = {}
 
 
-def input_signature(path: str) -> tuple:
-    """Identity of an input: its path plus the size and modification time of its files."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isdir(local):
-        stats = []
-        for name in sorted(os.listdir(local)):
-            st = os.stat(os.path.join(local, name))
-            stats.append((name, st.st_size, st.st_mtime_ns))
-        return (os.path.abspath(local), tuple(stats))
-    if os.path.exists(local):
-        st = os.stat(local)
-        return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
-    return (path,)
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """Identity of an input on any file system: its path, and its files' sizes and modification times."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return (path,)
+    found = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(place)]
+    return (path, *sorted(found))
 
 
 def store_for(spark: SparkSession, key: str, clean_rows) -> ProfileStore:
@@ -202,7 +185,7 @@ def store_for(spark: SparkSession, key: str, clean_rows) -> ProfileStore:
     ``clean_rows`` is a zero-argument callable returning the cleaned rows; it is
     only called for tables not yet built from the same unchanged input.
     """
-    sig = (spark.sparkContext.applicationId, input_signature(key))
+    sig = (spark.sparkContext.applicationId, input_signature(spark, key))
     store = _BUILT.get(sig)
     if store is None:
         store = LazyProfileStore(scratch_path(spark, "store"), clean_rows)

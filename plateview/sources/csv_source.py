@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,23 @@ def read_inspections_csv(spark: SparkSession, path: str, multi_line: bool = Fals
     Quoted commas and doubled quotes need nothing more. ``multi_line`` also
     lets a quoted field span lines, at the price of reading each file as a
     single split; leave it off for exports with one record per line, so large
-    files are read in parallel.
+    files are read in parallel. Files of a folder may order their columns
+    differently: each header is looked at, and files with the same one are read
+    together.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    raw = reader.csv(path)
+    files = [unquote(name) for name in raw.inputFiles()]
+    if len(files) < 2:
+        return _bind_columns(raw)
+    layouts: dict[tuple, list[str]] = {}
+    for name in files:
+        layouts.setdefault(tuple(reader.csv(name).columns), []).append(name)
+    return reduce(DataFrame.unionByName, [_bind_columns(reader.csv(names)) for names in layouts.values()])
+
+
+def _bind_columns(raw: DataFrame) -> DataFrame:
+    """Our typed columns from the columns of one header."""
     present = set(raw.columns)
     by_name = {}
     for header, ours in CSV_HEADER_TO_COLUMN.items():

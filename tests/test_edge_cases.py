@@ -1,20 +1,26 @@
 """Hand-written inspection rows covering the awkward cases, end to end from a Latin-1 CSV."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from plateview.functions.text import integral_text
 from plateview.operators import bulk, cleaning, geo, search
 from plateview.operators.profiles import (
+    collect_history,
     explode_profile_history,
     fold_profiles,
     history_entries,
     nest_history,
+    recency_order,
 )
 from plateview.plans import api
 from plateview.plans.ingest import ingest_inspections
+from plateview.schema import DETAIL_COLUMNS
 from plateview.sources.csv_source import read_inspections_csv
 
 # Invented rows, made up for the test: renames, padded and lower-case
@@ -224,3 +230,52 @@ def test_day_first_dates_are_strict(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = {r["s"]: r["d"] for r in df.select("s", parse_day_first("s").alias("d")).collect()}
     assert got == {v: expected(v) for v in values}
+
+
+def test_csv_folder_binds_each_file_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in [("a.csv", "CAMIS,DBA,BORO\n1,Old Uno,Queens\n"), ("b c.csv", "DBA,BORO,CAMIS\nTaco Bay,Bronx,4\n")]:
+        with open(os.path.join(folder, name), "w", encoding="latin-1") as f:
+            f.write(text)
+    rows = read_inspections_csv(spark, folder).select("camis", "dba", "boro").collect()
+    assert sorted(map(tuple, rows)) == [(1, "Old Uno", "Queens"), (4, "Taco Bay", "Bronx")]
+
+
+def test_doubles_keep_their_shortest_decimal_text(spark):
+    values = {11201.0: "11201", 0.12345678901234: "0.12345678901234", 1e-13: "0.0000000000001",
+              12345678.5: "12345678.5", -0.5: "-0.5", float("nan"): None}
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(integral_text("v")).collect()
+    assert [r[0] for r in rows] == list(values.values())
+
+
+def test_history_and_dates_of_a_restaurant(spark, csv_path, profiles):
+    history = history_entries(cleaning.clean_inspections(read_inspections_csv(spark, csv_path)))
+    listed = {r["camis"]: r for r in api.format_list_dates(profiles, history).collect()}
+    assert [d["inspection_date"] for d in listed[1]["dates"]] == ["05-03-2024", "05-03-2024", "28-11-2023"]
+    assert [d["grade_date"] for d in listed[2]["dates"]] == ["01-06-2024", "01-07-2024"]
+    collected = {r["camis"]: r for r in collect_history(profiles).collect()}
+    assert [v["violation_code"] for v in collected[2]["violations"]] == ["06C", "04L"]
+    assert profiles.select(*DETAIL_COLUMNS).where("camis = 4").first()["dba"] == "Taco Bay"
+
+
+def test_exported_json(profiles, nbh):
+    records = {r["camis"]: json.loads(r["json"]) for r in api.result_json(profiles).collect()}
+    # The second restaurant's newest visit has a B, but its C has the newer grade date.
+    assert records[1]["grade"] == "A" and records[2]["grade"] == "C"
+    assert [v["inspection_date"] for v in records[2]["violations"]] == ["01-06-2024", "01-05-2024"]
+    assert records[3]["grade"] is None and records[3]["zipcode"] is None
+    pins = [json.loads(r["json"]) for r in api.pins_json(api.map_layer(profiles, nbh, borough="manhattan")[0]).collect()]
+    assert [(p["camis"], p["lat"], p["lng"], p["grade"]) for p in pins] == [(1, 40.715, -73.998, "A")]
+
+
+def test_dominant_date_pair_is_sorted_in_several_tasks(spark):
+    day = dt.date(2024, 1, 2)
+    rows = spark.range(20000).select(F.col("id").alias("camis"), F.lit(day).alias("inspection_date"), F.lit(day).alias("grade_date"))
+    ranked = recency_order(rows)
+    assert ranked.where("recency_rank = 1").count() == 20000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = recency_order(rows).select(F.spark_partition_id().alias("task")).collect()
+        assert len({r["task"] for r in tasks}) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
