@@ -564,7 +564,8 @@ def refresh_profiles(spark, data_dir, cutoff="2026-07-01 00:00:00"):
     t = utc_instant(cutoff)
     table = VersionedProfiles(spark, scratch_path(spark, "versioned"))
     table.create(cleaning.clean_inspections(raw.where(F.col("loaded_at") < t)))
-    merged = table.apply(cleaning.clean_inspections(raw.where(F.col("loaded_at") >= t)))
+    later = raw.where(F.col("loaded_at") >= t)
+    merged = table.apply(cleaning.clean_inspections(later), maintenance.batch_fingerprint(later))
     return merged.nested(spark).select(*PROFILE_COLUMNS)
 
 

@@ -20,6 +20,7 @@ from plateview.operators.profiles import (
 )
 from plateview.plans import api
 from plateview.plans.ingest import ingest_inspections
+from plateview.plans.maintenance import VersionedProfiles, batch_fingerprint
 from plateview.schema import DETAIL_COLUMNS
 from plateview.sources.csv_source import read_inspections_csv
 
@@ -279,3 +280,12 @@ def test_dominant_date_pair_is_sorted_in_several_tasks(spark):
         assert len({r["task"] for r in tasks}) > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_rows_delivered_again_count_again(spark, csv_path):
+    rows = read_inspections_csv(spark, csv_path).where("camis = 2")
+    clean = cleaning.clean_inspections(rows)
+    table = VersionedProfiles(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table")
+    for day in (1, 2, 2):
+        store = table.apply(clean, batch_fingerprint(rows.withColumn("loaded_at", F.lit(dt.datetime(2024, 7, day)))))
+    assert store.profiles(spark).first()["history_size"] == 4
