@@ -121,8 +121,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that repeats an earlier line of the corpus, with the earliest line it is like."""
-    return linedup.find_repeats(read(spark, folder, "documents"))
+    """All links between lines of the corpus that are alike, and the first of each group of equal lines."""
+    return linedup.find_links(read(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

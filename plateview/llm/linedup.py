@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, exactly or nearly.
+"""Find lines that are alike, exactly or nearly, and remove those that repeat an earlier one.
 
 A line is the set of its five-word shingles. Two lines are alike if their
 Jaccard similarity is at least ``percent`` / 100. With all sets sorted by
@@ -141,60 +141,101 @@ def _least_common(n: str, other: str, percent: int) -> Column:
     return F.ceil(F.lit(percent) * (F.col(n) + F.col(other)) / F.lit(100 + percent))
 
 
-def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """``(doc_id, line, first_doc, first_line)`` for each line that is like an earlier one.
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the full sets of ``(at, other_at)``; keep the pairs that are alike."""
+    own = sets.select(F.struct("doc_id", "line").alias("at"), "set")
+    other = sets.select(F.struct("doc_id", "line").alias("other_at"), F.col("set").alias("other_set"))
+    common = F.size(F.array_intersect("set", "other_set"))
+    return (
+        pairs.join(own, "at").join(other, "other_at")
+        .where(common * (100 + percent) >= percent * (F.size("set") + F.size("other_set"))).select("at", "other_at")
+    )
 
-    Lines are numbered from 0 and ordered by document id, then number;
-    ``first_*`` names the earliest line found to be like it. Lines without
-    words, null texts and rows with a null id are left alone. If an id occurs
-    more than once, equal lines at the same place count as one. A-Z count as a-z.
+
+def _candidates(lines: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(at, other_at)`` of one of ``lines`` and an earlier line that share enough of their heads to be alike.
+
+    Of the two lines, take the one whose heads end at the more rare shingle: the
+    other has none of its heads but the common ones. So they share no more than
+    those and the shingles after the heads.
     """
-    spark = docs.sparkSession
-    folder = scratch_path(spark, "line-sets")
+    others = shared.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
+    room = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    larger = F.greatest("n", "other_n")
+    after = F.ceil(F.lit(percent) * larger / F.lit(100)) - 1
+    return (
+        lines.join(others, "shingle")
+        .where((F.col("other_at") < F.col("at")) & (100 * F.least("n", "other_n") >= percent * larger))
+        .groupBy("at", "other_at", "n", "other_n").agg(F.count("*").alias("common"), F.max(room).alias("room"))
+        .where(F.least(F.col("common") + after, "room") >= _least_common("n", "other_n", percent))
+        .select("at", "other_at")
+    )
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
 
+def _compared(docs: DataFrame, doc_id: str, text: str, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the search for lines that are alike starts from, stored in ``folder``.
+
+    ``(at, first)`` ties each line to the earliest with an equal set. Only those
+    earliest lines are compared with others: ``(shingle, at, n, place)`` has the
+    heads that they share, and ``(doc_id, line, set)`` their full sets.
+    """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
     levels = count_levels(texts)
-    lines = stored(line_heads(texts, levels, percent), "lines")
+    lines = _stored(line_heads(texts, levels, percent), f"{folder}/lines")
     where = F.struct("doc_id", "line")
-    # Only the first of equal lines is compared with others.
     firsts = lines.groupBy("same").agg(F.min(where).alias("first"))
     copies = lines.select("same", where.alias("at")).join(firsts, "same").where("at != first").select("at", "first")
     unlike = lines.groupBy("same").agg(F.min(where).alias("at"), F.first("n").alias("n"), F.first("heads").alias("heads"))
     heads = unlike.select("at.doc_id", "at.line", "n", F.posexplode("heads").alias("place", "shingle"))
     ordered = heads.repartitionByRange("shingle", "doc_id", "line").sortWithinPartitions("shingle")
-    shared = stored(ordered.mapInArrow(drop_unique, heads.schema), "shared").select("shingle", where.alias("at"), "n", "place")
+    shared = _stored(ordered.mapInArrow(drop_unique, heads.schema), f"{folder}/shared").select("shingle", where.alias("at"), "n", "place")
+    numbers = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
+    # Rows that are delivered again must not multiply the pairs.
+    sets = _stored(line_sets(texts.join(numbers, "doc_id").distinct(), levels), f"{folder}/sets")
+    return copies, shared, sets
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
 
+def find_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """``(doc_id, line, first_doc, first_line, equal)``: all links between lines that are alike.
+
+    A line whose set equals that of an earlier line has one row, which names the
+    earliest such line and has ``equal`` true. The earliest line of each set has
+    a row for every other set that is like its own and begins earlier, naming
+    the earliest line of that set. So two lines are alike exactly if the
+    earliest lines of their sets are the same or linked. The number of links
+    grows with the square of the different sets that are alike.
+
+    Lines are numbered and left alone as in ``find_repeats``.
+    """
+    copies, shared, sets = _compared(docs, doc_id, text, percent, scratch_path(docs.sparkSession, "line-links"))
+    near = _alike(_candidates(shared, shared, percent), sets, percent).distinct()
+    links = copies.distinct().withColumn("equal", F.lit(True)).union(near.select("at", "other_at", F.lit(False)))
+    return links.select("at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"), "equal")
+
+
+def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """``(doc_id, line, first_doc, first_line)`` for each line that is like an earlier one.
+
+    Lines are numbered from 0 and ordered by document id, then number;
+    ``first_*`` names one earlier line that it is like, which need not be the
+    earliest: that is enough to remove repeats, and ``find_links`` gives all.
+    Lines without words, null texts and rows with a null id are left alone. If
+    an id occurs more than once, equal lines at the same place count as one.
+    A-Z count as a-z.
+    """
+    folder = scratch_path(docs.sparkSession, "line-sets")
+    copies, shared, sets = _compared(docs, doc_id, text, percent, folder)
     earliest = shared.groupBy("shingle").agg(F.min("at").alias("other_at"), F.count("*").alias("lines")).where("lines > 1")
-    tied = shared.join(earliest, "shingle")
-    numbers = tied.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
-    sets = stored(line_sets(texts.join(numbers, "doc_id"), levels), "sets")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Compare the full sets of ``(at, other_at)``; keep the pairs that are alike."""
-        own = sets.select(where.alias("at"), "set")
-        other = sets.select(where.alias("other_at"), F.col("set").alias("other_set"))
-        common = F.size(F.array_intersect("set", "other_set"))
-        return (
-            pairs.join(own, "at").join(other, "other_at")
-            .where(common * (100 + percent) >= percent * (F.size("set") + F.size("other_set"))).select("at", "other_at")
-        )
-
-    later = tied.where("at != other_at")
-    near_first = stored(alike(later.select("at", "other_at").distinct()), "near-first")
+    later = shared.join(earliest, "shingle").where("at != other_at")
+    near_first = _stored(_alike(later.select("at", "other_at").distinct(), sets, percent), f"{folder}/near-first")
     # Lines unlike the earliest that shares a shingle may still be like a later one that comes before them.
-    others = shared.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
-    room = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
-    rest = (
-        later.where("lines > 2").drop("other_at").join(near_first.select("at"), "at", "left_anti")
-        .join(others, "shingle")
-        .where((F.col("other_at") < F.col("at")) & (room >= _least_common("n", "other_n", percent)))
-        .select("at", "other_at")
-    )
-    near = near_first.union(alike(rest.distinct())).select("at", F.col("other_at").alias("first"))
+    rest = later.where("lines > 2").drop("other_at").join(near_first.select("at"), "at", "left_anti")
+    near = near_first.union(_alike(_candidates(rest, shared, percent), sets, percent)).select("at", F.col("other_at").alias("first"))
     return copies.union(near).groupBy("at").agg(F.min("first").alias("first")).select(
         "at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")
     )

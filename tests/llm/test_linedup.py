@@ -2,7 +2,7 @@
 
 import random
 
-from plateview.llm import linedup
+from plateview.llm import jobs, linedup
 
 
 def shingle_set(line):
@@ -48,6 +48,34 @@ def test_equals_all_pairs(spark):
         assert left[i] == want
 
 
+def test_links_equal_all_pairs(spark, tmp_path):
+    rng, rows = random.Random(4), []
+    originals = [[f"w{rng.randint(0, 500)}" for _ in range(n)] for n in (3, 30, 60, 60, 90)]
+    for i in range(50):
+        lines = []
+        for words in rng.sample(originals, 3):
+            own = list(words)
+            for at in rng.sample(range(len(own)), rng.choice([0, 0, 1, 1, 2])):
+                own[at] = f"x{rng.randint(0, 3)}"
+            lines.append(" ".join(own))
+        rows.append((i, "\n".join(lines)))
+    rows += [rows[7], (100, None), (101, "\n"), (None, rows[0][1]), (102, rows[0][1].upper())]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [((r.doc_id, r.line), (r.first_doc, r.first_line)) for r in jobs.repeated_lines(spark, str(tmp_path)).collect()]
+
+    first, want = {}, []
+    for i, text in sorted({r for r in rows if None not in r}):
+        for k, own in enumerate(map(frozenset, map(shingle_set, text.split("\n")))):
+            if own in first:
+                want.append(((i, k), first[own]))
+            elif own:
+                want += [((i, k), at) for other, at in first.items() if 100 * len(own & other) >= 80 * len(own | other)]
+                first[own] = i, k
+    assert len(want) > len({at for at, _ in want})
+    assert sorted(found) == sorted(want)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linedup.find_repeats(docs).count() == 0
+    assert linedup.find_links(docs).count() == 0
