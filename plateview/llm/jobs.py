@@ -6,13 +6,16 @@ query, derived from what the operator itself returns.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateview.llm import bpe, decontaminate, language, linedup, neardup, neighbours, passages, pii, quality, warc
-from plateview.session import scratch_path
+from plateview.llm import (
+    bpe, compression, decontaminate, language, linedup, neardup, neighbours, passages, pii, quality, rules, warc, whitening,
+)
+from plateview.session import broadcast_if_small, join_null_safe, scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LEAST_QUALITY = 0.3
@@ -153,3 +156,36 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind) for kind in pii.KINDS],
         F.sha2(written("base"), 256).alias("base_sha256"), written(ordered).alias("spans"),
     )
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that quality rules look at for every document, and whether it is kept.
+
+    ``base_failed`` marks texts that are too short or repeat themselves; of the
+    others, those go that the learned score finds too poor.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = rules.fit(docs, read(spark, folder, "labels"))
+    return rules.measure(docs, model, keep_text=False).withColumns({"base_failed": rules.too_poor(), "kept": rules.passes()})
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding, one row for each component."""
+    out = whitening.whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return out.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("place", "whitened"), "explained", "identity_error").select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("place")].alias("explained"), "identity_error",
+    )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code, its error and the error of all with the same label, with a digest of the codebooks."""
+    coded, books = compression.compress(read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    path = scratch_path(spark, "codes")
+    coded.write.parquet(path)
+    coded = spark.read.parquet(path)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return join_null_safe(coded, broadcast_if_small(by_label), ["label"]).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )

@@ -15,8 +15,9 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-# A fixed random number for each byte, equal for A-Z and a-z.
-_BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)[_LOWER]
+# A fixed random number for each byte; for most uses, A-Z have those of a-z.
+_EXACT_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
+_BYTE_VALUE = _EXACT_VALUE[_LOWER]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -55,8 +56,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return begin, np.flatnonzero(lasts) + 1, np.searchsorted(offsets, begin, "right") - 1
 
 
-def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each span of bytes, taking A-Z as a-z. Spans are in order and don't overlap."""
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A hash of each span of bytes, taking A-Z as a-z with ``fold_case``. Spans are in order and don't overlap."""
+    values = _BYTE_VALUE if fold_case else _EXACT_VALUE
     out = np.empty(len(begin), np.uint64)
     first = 0
     while first < len(begin):
@@ -65,7 +67,7 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
         length = max(STRETCH_BYTES, 1 << int(high - low).bit_length())
         power, inverse = _powers(length)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data[low:high]] * power[: high - low], out=sums[1:])
+        np.cumsum(values[data[low:high]] * power[: high - low], out=sums[1:])
         out[first:last] = (sums[end[first:last] - low] - sums[begin[first:last] - low]) * inverse[begin[first:last] - low]
         first = last
     return mix(out)
