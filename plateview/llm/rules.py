@@ -23,11 +23,12 @@ MOST_REPEATED_PERCENT = 50
 LEAST_SCORE = 0.2
 
 # Labelled documents used to fit the model, taken by a hash of their id; every fifth of them calibrates it.
-TRAINING_DOCS = 3000
-ROUNDS = 100
+TRAINING_DOCS = 2000
+ROUNDS = 40
+BLOCK_PLACES = 1 << 18
 # N-grams of one and two words, and of three and five bytes, each hashed to so many places.
 GRAMS = 4
-BITS = 14
+BITS = 13
 WINDOW = 3
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -130,35 +131,43 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "qu
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("labelled"), F.col(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(training_docs)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
-    rows = add_columns(texts.select("id", "label", "text"), "text", "places array<int>, shares array<float>", make, keep_text=False).toPandas()
-    rows = rows.sort_values(["id", "label"]).reset_index(drop=True)
+    rows = add_columns(texts.select("id", "label", "text"), "text", "places array<int>, shares array<float>", make, keep_text=False).toArrow()
+    rows = rows.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
 
-    truth = rows["label"].to_numpy(float)
+    truth = rows["label"].to_numpy().astype(float)
     weights = np.zeros(GRAMS << BITS)
     if len(np.unique(truth)) < 2:
         good = truth.mean() if len(truth) else 0.5
         return RuleModel(weights, 0.0, float(np.log((good + 1e-3) / (1 - good + 1e-3))))
-    apart = np.arange(len(rows)) % 5 == 4
+    apart = np.arange(len(truth)) % 5 == 4
     if len(np.unique(truth[apart])) < 2:
         apart[:] = True
     learned = ~apart if not apart.all() else apart
-    sizes = rows["places"].map(len).to_numpy()
-    at, share = np.concatenate(rows["places"].to_list()), np.concatenate(rows["shares"].to_list()).astype(float)
+    places, shares = (rows[name].combine_chunks() for name in ("places", "shares"))
+    ends, at, share = np.cumsum(places.value_lengths().to_numpy()), places.flatten().to_numpy(), shares.flatten().to_numpy().copy()
+    # Documents are worked on in blocks, whose working arrays stay small.
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(at) + BLOCK_PLACES, BLOCK_PLACES), "right").clip(0, len(ends)))
+    blocks = [(a, b, slice(ends[a - 1] if a else 0, ends[b - 1])) for a, b in zip(cuts, cuts[1:])]
+    sizes = np.diff(ends, prepend=0)
     # A place that is rare in texts gets as much say as a common one.
-    usual = np.sqrt(np.bincount(at, share**2, len(weights)) / len(rows)) + 1e-4
-    share /= usual[at]
-    row = np.repeat(np.arange(len(rows)), sizes)
-    used = learned[row]
-    at_used, share_used, row_used = at[used], share[used], row[used]
+    usual = np.sqrt(sum(np.bincount(at[part], share[part] ** 2, len(weights)) for *_, part in blocks) / len(truth)) + 1e-3
+    for *_, part in blocks:
+        share[part] /= usual[at[part]]
     base, mean, spread = 0.0, np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
-    for k in range(1, ROUNDS + 1):
-        odds = np.bincount(row_used, weights[at_used] * share_used, len(rows)) + base
-        miss = np.where(learned, truth - 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0)
-        slope = np.append(np.bincount(at_used, miss[row_used] * share_used, len(weights)) - 0.5 * weights, miss.sum()) / learned.sum()
+    odds = np.zeros(len(truth))
+    for k in range(1, ROUNDS + 2):
+        slope = np.zeros(len(weights) + 1)
+        for a, b, part in blocks:
+            row = np.repeat(np.arange(b - a), sizes[a:b])
+            odds[a:b] = np.bincount(row, weights[at[part]] * share[part], b - a) + base
+            miss = np.where(learned[a:b], truth[a:b] - 1 / (1 + np.exp(-np.clip(odds[a:b], -30, 30))), 0)
+            slope += np.append(np.bincount(at[part], miss[row] * share[part], len(weights)), miss.sum())
+        if k > ROUNDS:
+            break
+        slope = (slope - 0.5 * np.append(weights, 0)) / learned.sum()
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         change = 0.01 * (mean / (1 - 0.9**k)) / (np.sqrt(spread / (1 - 0.99**k)) + 1e-8)
         weights, base = weights + change[:-1], base + change[-1]
-    odds = np.bincount(row, weights[at] * share, len(rows)) + base
     slope, shift = calibrate(odds[apart], truth[apart])
     return RuleModel(weights / usual, slope, slope * base + shift)
 
