@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from plateview.llm.arrow import list_column, slices, text_runs
 from plateview.llm.shingles import mix, span_hashes, text_shingles, word_spans
-from plateview.session import scratch_path
+from plateview.session import broadcast_if_small, scratch_path
 
 SIZE = 5
 # Rarity is known by bucket of shingles: this many numbers, whatever the size of the corpus.
 BUCKETS = 1 << 14
 _HASH_BITS = 56
+# Texts are handled in runs of about this many bytes.
+RUN_BYTES = 1 << 18
 _NEW_LINE = 10
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
 
 
 def line_shingles(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +57,7 @@ def count_levels(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for _, offsets, data in text_runs(batch.column("text")):
+            for _, offsets, data in text_runs(batch.column("text"), RUN_BYTES):
                 hashes = line_shingles(offsets, data)[0]
                 counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "lines"])
@@ -66,14 +69,15 @@ def count_levels(texts: DataFrame) -> np.ndarray:
 
 
 def line_heads(texts: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """``(doc_id, line, same, n, heads)`` for each line with words.
+    """``(doc_id, line, same, too, n, heads)`` for each line with words.
 
-    ``same`` is equal for equal sets, ``n`` their size and ``heads`` the rarest
-    shingles, of which any line that is alike has at least one among its own.
+    ``same`` and ``too`` are both equal for equal sets only, ``n`` is their size and
+    ``heads`` are the rarest shingles, of which any line that is alike has at
+    least one among its own.
     """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for row, offsets, data in text_runs(batch.column("text")):
+            for row, offsets, data in text_runs(batch.column("text"), RUN_BYTES):
                 hashes, owner, text, line = line_shingles(offsets, data)
                 if not len(line):
                     continue
@@ -81,15 +85,16 @@ def line_heads(texts: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
                 first = np.cumsum(n) - n
                 length = n - -(-n * percent // 100) + 1
                 heads = ranks[np.arange(len(ranks)) - np.repeat(first, n) < np.repeat(length, n)]
-                same = np.add.reduceat(mix(ranks.view(np.uint64)), first).view(np.int64)
+                mixed = mix(ranks.view(np.uint64))
+                same, too = (np.add.reduceat(m, first).view(np.int64) for m in (mixed, mix(mixed + _SECOND)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row + text)), pa.array(line.astype(np.int32)), pa.array(same),
+                    [batch.column("doc_id").take(pa.array(row + text)), pa.array(line.astype(np.int32)), pa.array(same), pa.array(too),
                      pa.array(n.astype(np.int32)), list_column(heads, length, pa.int64())],
-                    ["doc_id", "line", "same", "n", "heads"],
+                    ["doc_id", "line", "same", "too", "n", "heads"],
                 )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(make, f"doc_id {kind}, line int, same long, n int, heads array<long>")
+    return texts.mapInArrow(make, f"doc_id {kind}, line int, same long, too long, n int, heads array<long>")
 
 
 def line_sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -97,7 +102,7 @@ def line_sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             wanted = batch.column("lines")
-            for row, offsets, data in text_runs(batch.column("text")):
+            for row, offsets, data in text_runs(batch.column("text"), RUN_BYTES):
                 hashes, owner, text, line = line_shingles(offsets, data)
                 if not len(line):
                     continue
@@ -172,27 +177,33 @@ def _candidates(lines: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compared(docs: DataFrame, doc_id: str, text: str, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _compared(texts: DataFrame, levels: np.ndarray, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """What the search for lines that are alike starts from, stored in ``folder``.
 
     ``(at, first)`` ties each line to the earliest with an equal set. Only those
     earliest lines are compared with others: ``(shingle, at, n, place)`` has the
-    heads that they share, and ``(doc_id, line, set)`` their full sets.
+    heads that they share.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    levels = count_levels(texts)
     lines = _stored(line_heads(texts, levels, percent), f"{folder}/lines")
-    where = F.struct("doc_id", "line")
-    firsts = lines.groupBy("same").agg(F.min(where).alias("first"))
-    copies = lines.select("same", where.alias("at")).join(firsts, "same").where("at != first").select("at", "first")
-    unlike = lines.groupBy("same").agg(F.min(where).alias("at"), F.first("n").alias("n"), F.first("heads").alias("heads"))
+    where, equal = F.struct("doc_id", "line"), ["same", "too"]
+    firsts = lines.groupBy(*equal).agg(F.min(where).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    copies = lines.select(*equal, where.alias("at")).join(firsts, equal).where("at != first").select("at", "first")
+    unlike = lines.groupBy(*equal).agg(F.min(where).alias("at"), F.first("n").alias("n"), F.first("heads").alias("heads"))
     heads = unlike.select("at.doc_id", "at.line", "n", F.posexplode("heads").alias("place", "shingle"))
     ordered = heads.repartitionByRange("shingle", "doc_id", "line").sortWithinPartitions("shingle")
     shared = _stored(ordered.mapInArrow(drop_unique, heads.schema), f"{folder}/shared").select("shingle", where.alias("at"), "n", "place")
-    numbers = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
+    return copies, shared
+
+
+def _sets_of(texts: DataFrame, at: DataFrame, levels: np.ndarray, path: str) -> DataFrame:
+    """``(doc_id, line, set)`` for the lines that ``at`` names, stored in ``path``."""
+    numbers = at.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
     # Rows that are delivered again must not multiply the pairs.
-    sets = _stored(line_sets(texts.join(numbers, "doc_id").distinct(), levels), f"{folder}/sets")
-    return copies, shared, sets
+    return _stored(line_sets(texts.join(broadcast_if_small(numbers), "doc_id"), levels).distinct(), path)
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -212,8 +223,12 @@ def find_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", perc
 
     Lines are numbered and left alone as in ``find_repeats``.
     """
-    copies, shared, sets = _compared(docs, doc_id, text, percent, scratch_path(docs.sparkSession, "line-links"))
-    near = _alike(_candidates(shared, shared, percent), sets, percent).distinct()
+    texts, folder = _texts(docs, doc_id, text), scratch_path(docs.sparkSession, "line-links")
+    levels = count_levels(texts)
+    copies, shared = _compared(texts, levels, percent, folder)
+    pairs = _stored(_candidates(shared, shared, percent), f"{folder}/pairs")
+    sets = _sets_of(texts, pairs.select("at").union(pairs.select("other_at")), levels, f"{folder}/sets")
+    near = _alike(pairs, sets, percent).distinct()
     links = copies.distinct().withColumn("equal", F.lit(True)).union(near.select("at", "other_at", F.lit(False)))
     return links.select("at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"), "equal")
 
@@ -228,8 +243,10 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     an id occurs more than once, equal lines at the same place count as one.
     A-Z count as a-z.
     """
-    folder = scratch_path(docs.sparkSession, "line-sets")
-    copies, shared, sets = _compared(docs, doc_id, text, percent, folder)
+    texts, folder = _texts(docs, doc_id, text), scratch_path(docs.sparkSession, "line-sets")
+    levels = count_levels(texts)
+    copies, shared = _compared(texts, levels, percent, folder)
+    sets = _sets_of(texts, shared, levels, f"{folder}/sets")
     earliest = shared.groupBy("shingle").agg(F.min("at").alias("other_at"), F.count("*").alias("lines")).where("lines > 1")
     later = shared.join(earliest, "shingle").where("at != other_at")
     near_first = _stored(_alike(later.select("at", "other_at").distinct(), sets, percent), f"{folder}/near-first")
