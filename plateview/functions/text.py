@@ -120,6 +120,7 @@ def integral_text(c: str | Column) -> Column:
     return (
         F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
         .when((c == F.floor(c)) & (F.abs(c) < 9.2e18), c.cast("bigint").cast("string"))
+        .when(F.abs(c) >= 9.2e18, F.format_string("%.0f", c))
         .when(shortest.contains("E") & F.abs(c).between(1e-20, 9.2e18), F.regexp_replace(plain, "0+$", ""))
         .otherwise(shortest)
     )

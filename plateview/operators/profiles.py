@@ -16,7 +16,7 @@ computed without gathering a restaurant's rows into one task, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateview.operators.cleaning import recency_key
@@ -120,25 +120,24 @@ def build_profiles(clean: DataFrame) -> DataFrame:
     return nest_history(fold_profiles(clean), history_entries(clean)).select(*PROFILE_COLUMNS)
 
 
-def history_entries(clean: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def history_entries(clean: DataFrame) -> DataFrame:
     """One row per cleaned row: camis, its list position ``pos`` and the nine entry fields.
 
-    Positions follow list order (every field descending, null lowest). Exact
-    duplicates are folded into a count first, ranked once with that weight, and
-    expanded again, so copies get consecutive positions.
+    Positions follow list order (every field descending, null lowest); copies
+    get consecutive ones. Rows are numbered within their inspection date and
+    then moved back by the number of rows with later dates, so a restaurant with
+    a large share of all rows is spread over as many tasks as it has dates.
     """
-    dedup = clean.groupBy("camis", *HISTORY_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
-    ranked = ordinal_positions(
-        dedup, ["camis"], history_order(), weight="_copies", out="_start",
-        num_partitions=num_partitions,
-    )
-    copies = ranked.select(
-        "camis", "_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_k"),
-        *HISTORY_FIELDS,
-    )
-    return copies.select(
-        "camis", (F.col("_start") + F.col("_k")).cast("int").alias("pos"), *HISTORY_FIELDS
-    )
+    # Keys without nulls, so that the numbering and the join share one shuffle.
+    keys = {"_no_id": F.col("camis").isNull(), "_id": F.coalesce("camis", F.lit(0)),
+            "_day": F.coalesce(F.unix_date("inspection_date"), F.lit(-(1 << 31)))}
+    rows = clean.select("camis", *HISTORY_FIELDS).withColumns(keys)
+    per_day = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    later = Window.partitionBy("_no_id", "_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_later", F.coalesce(F.sum("_rows").over(later), F.lit(0))).drop("_rows")
+    within = Window.partitionBy(*keys).orderBy(*history_order()[1:])
+    numbered = rows.withColumn("_number", F.row_number().over(within)).join(offsets, list(keys))
+    return numbered.select("camis", (F.col("_number") + F.col("_later")).cast("int").alias("pos"), *HISTORY_FIELDS)
 
 
 def latest_attributes(profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plateview.functions import labels as L
@@ -68,16 +68,16 @@ def find_restaurants(profiles: DataFrame, neighborhoods: DataFrame, borough=None
 
 def map_layer(profiles: DataFrame, neighborhoods: DataFrame, borough=None, cuisine=None,
               grade=None, search_term=None, limit: int | None = search.DEFAULT_LIMIT,
-              neighborhood=None, zipcode=None):
-    """Markers for the result list and, as a side output, the map view over them.
+              neighborhood=None, zipcode=None, view: Observation | None = None) -> DataFrame:
+    """Markers for the result list, built from the capped list, and as a side output the map view over them.
 
-    Returns ``(markers, bounds)``; markers are built from the capped list.
+    The view is measured while the markers are computed: once they have been
+    written or collected, ``view.get`` has the fields of ``geo.map_bounds``.
     """
     selected = select_restaurants(profiles, neighborhoods, borough, cuisine, grade,
                                   search_term, limit, neighborhood, zipcode)
     rows = selected.withColumn("list_grade", F.coalesce("list_grade", "grade"))
-    m = geo.markers(rows)
-    return m, geo.map_bounds(m)
+    return geo.markers(rows).observe(view or Observation("map_view"), *geo.bounds_columns())
 
 
 def format_list_dates(profiles: DataFrame, history: DataFrame) -> DataFrame:

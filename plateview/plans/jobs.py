@@ -322,21 +322,16 @@ def find_restaurants(spark, data_dir, borough="Brooklyn", cuisine=None, grade=No
                                 borough, cuisine, grade, search, limit, neighborhood, zipcode)
 
 
-def map_layer_and_bounds(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None,
-                         search="pizza", limit=DEFAULT_LIMIT, neighborhood=None, zipcode=None):
-    """Markers of the result list and the map view over them."""
+def map_layer(spark, data_dir, borough="Brooklyn", cuisine=None, grade=None, search="pizza",
+              limit=DEFAULT_LIMIT, neighborhood=None, zipcode=None, view=None):
+    """Coloured markers of the result list; the Observation ``view`` takes the map view over them in the same run."""
     return api.map_layer(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir),
-                         borough, cuisine, grade, search, limit, neighborhood, zipcode)
-
-
-def map_layer(spark, data_dir, **kwargs):
-    """Coloured markers of the result list."""
-    return map_layer_and_bounds(spark, data_dir, **kwargs)[0]
+                         borough, cuisine, grade, search, limit, neighborhood, zipcode, view)
 
 
 def map_bounds(spark, data_dir, **kwargs):
     """The padded map view over the result list's markers."""
-    return map_layer_and_bounds(spark, data_dir, **kwargs)[1]
+    return geo.map_bounds(map_layer(spark, data_dir, **kwargs))
 
 
 def export_results_json(spark, data_dir, **kwargs):

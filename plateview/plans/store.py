@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,29 +91,12 @@ def full_text_index(stored_profiles: DataFrame) -> DataFrame:
 
 
 def write_search_index(spark: SparkSession, store: ProfileStore, index: DataFrame) -> None:
-    """Write the text index and its gram frequencies into the store."""
-    index.write.mode("errorifexists").parquet(store.text_index_path)
-    gram_frequencies(store.text_index(spark)).write.mode("errorifexists").parquet(
-        store.gram_freq_path
-    )
+    """Write the text index and its gram frequencies into the store.
 
-
-def write_store(profiles: DataFrame, history: DataFrame, root: str, index_of=None) -> ProfileStore:
-    """Write a store's tables to the new folder ``root``.
-
-    ``index_of``, when given, maps the profiles as written to the store's text
-    index, so the index is derived from stored data rather than by recomputing
-    ``profiles``; without it the index is built on the first search.
+    What an interrupted write has left there is replaced.
     """
-    store = ProfileStore(root)
-    profiles.sortWithinPartitions("camis").write.mode("errorifexists").parquet(store.profiles_path)
-    history.sortWithinPartitions("camis", "pos").write.mode("errorifexists").parquet(
-        store.history_path
-    )
-    if index_of is not None:
-        spark = profiles.sparkSession
-        write_search_index(spark, store, index_of(store.profiles(spark)))
-    return store
+    index.write.mode("overwrite").parquet(store.text_index_path)
+    gram_frequencies(store.text_index(spark)).write.mode("overwrite").parquet(store.gram_freq_path)
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -128,21 +110,6 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def build_store(clean: DataFrame, root: str, with_index: bool = False) -> ProfileStore:
-    """Fold cleaned rows into a new store at ``root`` and return it.
-
-    The cleaned rows feed two aggregations (profiles and positioned history),
-    so they are kept for the duration of the build; ``root`` must be a new
-    folder, since the store is written, never overwritten in place.
-    """
-    rows = _spread(clean).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        index_of = full_text_index if with_index else None
-        return write_store(fold_profiles(rows), history_entries(rows), root, index_of)
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class LazyProfileStore(ProfileStore):
     """A store whose tables are built from cleaned rows the first time each is read.

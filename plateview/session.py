@@ -83,3 +83,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears complete or not at all; False if ``path`` exists already."""
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    files, unfinished = _file_system(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = files.create(unfinished, False)
+    out.write(text.encode())
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            unfinished.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+        ).rename(unfinished, target, options)
+        return True
+    except Exception:
+        if not files.exists(target):
+            raise
+        files.delete(unfinished, False)
+        return False
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)

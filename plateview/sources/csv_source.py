@@ -39,13 +39,18 @@ def read_inspections_csv(spark: SparkSession, path: str, multi_line: bool = Fals
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     raw = reader.csv(path)
-    files = [unquote(name) for name in raw.inputFiles()]
-    if len(files) < 2:
+    if len(raw.inputFiles()) < 2:
         return _bind_columns(raw)
-    layouts: dict[tuple, list[str]] = {}
-    for name in files:
-        layouts.setdefault(tuple(reader.csv(name).columns), []).append(name)
-    return reduce(DataFrame.unionByName, [_bind_columns(reader.csv(names)) for names in layouts.values()])
+    layouts = _first_lines(spark, path).groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return reduce(DataFrame.unionByName, [_bind_columns(reader.csv([unquote(f) for f in r["files"]])) for r in layouts])
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, header)``: the first line of every file, found in one pass however many files there are."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # One task reads the lines of a file's first block, in order.
+    numbered = lines.where("file_block_start = 0").withColumn("number", F.monotonically_increasing_id())
+    return numbered.groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "number").alias("header"))
 
 
 def _bind_columns(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from plateview.functions.text import integral_text
@@ -20,8 +21,11 @@ from plateview.operators.profiles import (
 )
 from plateview.plans import api
 from plateview.plans.ingest import ingest_inspections
+from plateview.plans import jobs
 from plateview.plans.maintenance import VersionedProfiles, batch_fingerprint
+from plateview.plans.store import ProfileStore
 from plateview.schema import DETAIL_COLUMNS
+from plateview.session import scratch_path
 from plateview.sources.csv_source import read_inspections_csv
 
 # Invented rows, made up for the test: renames, padded and lower-case
@@ -244,7 +248,7 @@ def test_csv_folder_binds_each_file_by_its_own_header(spark):
 
 def test_doubles_keep_their_shortest_decimal_text(spark):
     values = {11201.0: "11201", 0.12345678901234: "0.12345678901234", 1e-13: "0.0000000000001",
-              12345678.5: "12345678.5", -0.5: "-0.5", float("nan"): None}
+              12345678.5: "12345678.5", 1e19: "1" + "0" * 19, -1.5e40: "-15" + "0" * 39, -0.5: "-0.5", float("nan"): None}
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(integral_text("v")).collect()
     assert [r[0] for r in rows] == list(values.values())
 
@@ -265,7 +269,7 @@ def test_exported_json(profiles, nbh):
     assert records[1]["grade"] == "A" and records[2]["grade"] == "C"
     assert [v["inspection_date"] for v in records[2]["violations"]] == ["01-06-2024", "01-05-2024"]
     assert records[3]["grade"] is None and records[3]["zipcode"] is None
-    pins = [json.loads(r["json"]) for r in api.pins_json(api.map_layer(profiles, nbh, borough="manhattan")[0]).collect()]
+    pins = [json.loads(r["json"]) for r in api.pins_json(api.map_layer(profiles, nbh, borough="manhattan")).collect()]
     assert [(p["camis"], p["lat"], p["lng"], p["grade"]) for p in pins] == [(1, 40.715, -73.998, "A")]
 
 
@@ -289,3 +293,35 @@ def test_rows_delivered_again_count_again(spark, csv_path):
     for day in (1, 2, 2):
         store = table.apply(clean, batch_fingerprint(rows.withColumn("loaded_at", F.lit(dt.datetime(2024, 7, day)))))
     assert store.profiles(spark).first()["history_size"] == 4
+
+
+def test_view_is_measured_with_the_markers(profiles, nbh):
+    view = Observation("view")
+    markers = api.map_layer(profiles, nbh, view=view)
+    assert len(markers.collect()) == 3
+    assert view.get == geo.map_bounds(markers).first().asDict()
+
+
+def test_csv_folder_takes_the_same_jobs_for_any_number_of_files(spark):
+    jobs = []
+    for files in (3, 30):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i in range(files):
+            names, row = (("CAMIS", "DBA"), f"{i},Stand {i}") if i % 2 else (("DBA", "CAMIS"), f"Stand {i},{i}")
+            with open(os.path.join(folder, f"part {i}.csv"), "w", encoding="latin-1") as f:
+                f.write(f"{','.join(names)}\n{row}\n")
+        spark.sparkContext.setJobGroup(folder, "header discovery")
+        rows = read_inspections_csv(spark, folder)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {(r["camis"], r["dba"]) for r in rows.collect()} == {(i, f"Stand {i}") for i in range(files)}
+    assert jobs[0] == jobs[1]
+
+
+def test_half_written_search_index_is_replaced(spark, sf0001):
+    rows = jobs.stored_profiles(spark, sf0001)
+    store = ProfileStore(scratch_path(spark, "half"))
+    rows.write.parquet(store.profiles_path)
+    rows.select("camis").limit(1).write.parquet(store.text_index_path)
+    index, frequencies = store.search_index(spark)
+    assert index.columns == ["camis", "gram"] and frequencies.where("df > 1").count() > 0

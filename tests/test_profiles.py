@@ -1,5 +1,8 @@
 """Profiles: nested history against the reference SQL, order independence, upserts."""
 
+import tempfile
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +81,51 @@ def test_applying_the_same_rows_twice_changes_nothing(spark, odd):
     assert got == spark_rows(jobs.build_profiles(spark, odd))
 
 
+def data_files(base):
+    return {p: p.stat().st_mtime_ns for p in Path(base).glob("data-*/*/*/*.parquet")}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, sf0001):
+    clean = cleaning.clean_inspections(jobs.raw_rows(spark, sf0001))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    table = VersionedProfiles(spark, base, buckets=16)
+    first = table.create(clean)
+    before, rows = data_files(base), clean.where("camis is not null")
+    one = rows.first()["camis"]
+    second = table.apply(rows.where(F.col("camis") == one), "one restaurant")
+    added = {p for p in data_files(base) if p not in before}
+    assert before.items() <= data_files(base).items()
+    assert len({p.parent.name for p in added}) == 1 and {p.parent.parent.name for p in added} == {"profiles", "history"}
+    assert sum(a != b for a, b in zip(first.folders, second.folders)) == 1
+    assert spark_rows(table.at(1).nested(spark).select(*PROFILE_COLUMNS)) == spark_rows(jobs.build_profiles(spark, sf0001))
+    sizes = {r["camis"]: r["history_size"] for r in first.profiles(spark).collect()}
+    assert {r["camis"]: r["history_size"] for r in second.profiles(spark).collect()} == sizes | {one: 2 * sizes[one]}
+    table.apply(clean, "everything again")
+    table.expire(keep=1)
+    assert not any(p.exists() for p in before)
+    assert table.current()[1].profiles(spark).count() == len(sizes) and table.applied("one restaurant")
+
+
+def test_a_writer_that_comes_second_starts_again(spark, sf0001, monkeypatch):
+    clean = cleaning.clean_inspections(jobs.raw_rows(spark, sf0001)).where("camis is not null")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    slow, fast = VersionedProfiles(spark, base), VersionedProfiles(spark, base)
+    slow.create(clean.limit(0))
+    merge, calls = slow._merge, []
+
+    def overtaken(*args):
+        out = merge(*args)
+        if not calls:
+            fast.apply(clean.where("camis % 2 = 0"), "even")
+        calls.append(args)
+        return out
+
+    monkeypatch.setattr(slow, "_merge", overtaken)
+    store = slow.apply(clean.where("camis % 2 = 1"), "odd")
+    assert len(calls) == 2 and slow.current()[0] == 3
+    assert store.history(spark).count() == clean.count()
+
+
 def test_partitioned_profiles_round_trip_and_prune(spark, odd):
     profiles = jobs.build_profiles(spark, odd)
     target = scratch_path(spark, "boro")
