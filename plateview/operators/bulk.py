@@ -134,12 +134,8 @@ def search_candidates(profiles: DataFrame, terms: DataFrame, neighborhoods: Data
     return by_zip.unionByName(by_nbh).unionByName(by_text)
 
 
-def _profile_columns(profiles: DataFrame) -> DataFrame:
-    """Facet values, list grade and marker fields carried by every candidate."""
-    pos = imputed_position()
-    placed = (pos["lat"].isNotNull() & pos["lng"].isNotNull()
-              & (pos["lat"] != 0) & (pos["lng"] != 0))
-    lg = F.coalesce("list_grade", "grade")
+def _facet_columns(profiles: DataFrame) -> DataFrame:
+    """Id and facet values: all that every candidate carries."""
     return profiles.select(
         "camis",
         F.col("boro").alias("vb"),
@@ -147,6 +143,17 @@ def _profile_columns(profiles: DataFrame) -> DataFrame:
         F.coalesce("grade", F.lit(PENDING)).alias("vg"),
         F.upper("nta").alias("vn"),
         F.col("zipcode").alias("vz"),
+    )
+
+
+def _display_columns(profiles: DataFrame) -> DataFrame:
+    """List grade and marker fields, added to the results that are left after the cap."""
+    pos = imputed_position()
+    placed = (pos["lat"].isNotNull() & pos["lng"].isNotNull()
+              & (pos["lat"] != 0) & (pos["lng"] != 0))
+    lg = F.coalesce("list_grade", "grade")
+    return profiles.select(
+        "camis",
         lg.alias("list_grade"),
         pos["lat"].alias("lat"),
         pos["lng"].alias("lng"),
@@ -158,6 +165,14 @@ def _profile_columns(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _expand_keys(candidates: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each candidate of a term once for every mask in use with it, with the key that it satisfies."""
+    masks = keyed.groupBy("term").agg(F.collect_set("mask").alias("masks"))
+    expanded = join_null_safe(candidates, masks, ["term"]).select(*candidates.columns, F.explode("masks").alias("mask"))
+    has = lambda i: F.col("mask").bitwiseAND(F.lit(1 << i)) != 0
+    return expanded.withColumns({f"k{f}": F.when(has(i), F.col(f"v{f}")).otherwise(F.lit("")) for i, f in enumerate(FACETS)})
+
+
 def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
                          all_facets: bool = False, limit: int = DEFAULT_LIMIT,
                          index=None) -> DataFrame:
@@ -167,25 +182,15 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
     per request. Requests with equal arguments get equal results.
     """
     keyed = _with_key(request_arguments(requests, neighborhoods, all_facets))
-    masks = keyed.groupBy("term").agg(F.collect_set("mask").alias("masks"))
-
-    cols = _profile_columns(profiles)
+    facets = _facet_columns(profiles)
     found = search_candidates(profiles, keyed.select("term"), neighborhoods, index)
-    searched = join_null_safe(found, cols, ["camis"])
-    unsearched = cols.select(F.lit(None).cast("string").alias("term"), *cols.columns)
-    candidates = searched.unionByName(unsearched)
-
-    expanded = join_null_safe(candidates, masks, ["term"]).select(
-        *candidates.columns, F.explode("masks").alias("mask")
-    )
-    for i, f in enumerate(FACETS):
-        expanded = expanded.withColumn(
-            f"k{f}",
-            F.when((F.col("mask").bitwiseAND(F.lit(1 << i))) != 0, F.col(f"v{f}")).otherwise(F.lit("")),
-        )
+    searched = join_null_safe(found, facets, ["camis"])
+    unsearched = facets.select(F.lit(None).cast("string").alias("term"), *facets.columns)
+    expanded = _expand_keys(searched.unionByName(unsearched), keyed).select("camis", *KEY)
 
     per_key = Window.partitionBy(*KEY).orderBy(F.col("camis").asc_nulls_last())
     top = expanded.withColumn("pos", F.row_number().over(per_key)).where(F.col("pos") <= limit)
+    top = join_null_safe(top, _display_columns(profiles), ["camis"])
 
     req = keyed.select("request_id", *KEY)
     return join_null_safe(req, top, KEY).select(
@@ -203,6 +208,37 @@ def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods
     )
 
 
+def request_hot_keys(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame, index=None) -> DataFrame:
+    """``(borough, cuisine, grade, search, requests, results)`` for each set of arguments: how often it was asked for
+    and how many restaurants it finds without the cap.
+
+    Restaurants are counted by ZIP code, neighbourhood and facet values first,
+    and the searches that go by those take the counts; only text searches are
+    matched with single restaurants. Arguments are normalised as for the list,
+    and null where absent.
+    """
+    keyed = _with_key(request_arguments(requests, neighborhoods))
+    facets = _facet_columns(profiles)
+    values = [f"v{f}" for f in FACETS]
+    totals = facets.groupBy(*values).agg(F.count("*").alias("found"))
+    routes = term_routes(keyed.select("term"), neighborhoods)
+    by_route = lambda route: routes.where(F.col("route") == route)
+    all_of_them = totals.withColumn("term", F.lit(None).cast("string"))
+    by_zip = totals.join(by_route("zip").select("term"), F.col("vz") == F.col("term"))
+    by_code = totals.join(by_route("neighborhood").select("term", "code"), F.col("vn") == F.col("code")).drop("code")
+    grams, freq = index if index is not None else (None, None)
+    matched = substring_matches(by_route("text").select("term"), profile_texts(profiles), "camis", index=grams, freq=freq)
+    by_text = join_null_safe(matched, facets, ["camis"]).withColumn("found", F.lit(1).cast("long")).drop("camis")
+
+    parts = [part.select("term", "found", *values) for part in (all_of_them, by_zip, by_code, by_text)]
+    found = _expand_keys(parts[0].union(parts[1]).union(parts[2]).union(parts[3]), keyed).groupBy(*KEY).agg(F.sum("found").alias("found"))
+    asked = keyed.groupBy("b", "c", "g", *KEY).agg(F.count("*").alias("requests"))
+    return join_null_safe(asked, found, KEY, "left").select(
+        F.col("b").alias("borough"), F.col("c").alias("cuisine"), F.col("g").alias("grade"), F.col("term").alias("search"),
+        "requests", F.coalesce("found", F.lit(0)).alias("results"),
+    )
+
+
 def markers_of_results(results: DataFrame) -> DataFrame:
     """Markers of ``list_request_results`` rows: those with a non-zero position."""
     return results.where("placed").select(
@@ -210,14 +246,6 @@ def markers_of_results(results: DataFrame) -> DataFrame:
     )
 
 
-def map_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                      limit: int = DEFAULT_LIMIT, index=None) -> DataFrame:
-    """Markers per request: results after the cap that have a non-zero position."""
-    return markers_of_results(
-        list_request_results(requests, profiles, neighborhoods, False, limit, index)
-    )
-
-
 def bounds_list_requests(requests: DataFrame, markers: DataFrame) -> DataFrame:
     """One row per request with the padded view of its markers, or the default centre."""
     per_request = markers.groupBy("request_id").agg(*bounds_columns())

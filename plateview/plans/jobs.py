@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from plateview.functions import labels as L
 from plateview.functions.dates import format_iso
 from plateview.functions.text import MISSING_TOKENS
-from plateview.operators import bulk, cleaning, geo, profiles as P, search, validation
+from plateview.operators import bulk, cleaning, geo, nearby, profiles as P, search, validation, visits
 from plateview.operators.search import DEFAULT_LIMIT
 from plateview.plans import api
 from plateview.plans import maintenance
@@ -39,6 +39,7 @@ from plateview.session import scratch_path
 from plateview.sources import documents as D
 from plateview.sources.tables import load_count as count_rows
 from plateview.sources.tables import preview_rows as preview
+from plateview.streaming.answers_stream import read_answers, start_answer_stream
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -476,6 +477,32 @@ def violation_description_label(spark, data_dir, placeholder=L.PLACEHOLDER):
     )
 
 
+# Visits and neighbours ------------------------------------------------------
+
+def inspection_visits(spark, data_dir):
+    """One row per restaurant visit, with its score, grade and number of violations."""
+    return visits.inspection_visits(clean_rows(spark, data_dir))
+
+
+def repeat_violations(spark, data_dir):
+    """Violations that an inspection found again on the next inspection day."""
+    return visits.repeat_violations(clean_rows(spark, data_dir))
+
+
+def grade_periods(spark, data_dir):
+    """The grade history of every restaurant as periods with start and end."""
+    return visits.grade_periods(clean_rows(spark, data_dir))
+
+
+def nearest_grade_a(spark, data_dir, k=3):
+    """For every restaurant not graded A, the ``k`` nearest of the same cuisine that are."""
+    placed = stored_profiles(spark, data_dir).where(F.col("camis").isNotNull() & F.col("cuisine").isNotNull() & nearby.position_known())
+    columns = [F.col("camis").alias("id"), F.col("cuisine").alias("kind"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng")]
+    best = F.col("grade").eqNullSafe("A")
+    found = nearby.nearest(placed.where(~best).select(columns), placed.where(best).select(columns), k)
+    return found.select(F.col("id").alias("camis"), "pos", F.col("near_id").alias("near_camis"), "distance_m")
+
+
 # Request logs --------------------------------------------------------------
 
 _ANSWERED: dict[tuple, str] = {}
@@ -530,6 +557,14 @@ def bounds_list_requests(spark, data_dir):
     return bulk.bounds_list_requests(list_requests(spark, data_dir), markers)
 
 
+def request_hot_keys(spark, data_dir):
+    """Each set of list arguments with its number of requests and of restaurants found, to size caches."""
+    s = store(spark, data_dir)
+    return bulk.request_hot_keys(
+        list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir), s.search_index(spark)
+    )
+
+
 def answer_detail_requests(spark, data_dir):
     """Every logged detail request: found or not, and header fields."""
     report = api.restaurant_report(stored_profiles(spark, data_dir))
@@ -553,15 +588,44 @@ def utc_instant(text: str) -> Column:
     return F.lit(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc))
 
 
+_REFRESHED: dict[tuple, VersionedProfiles] = {}
+
+
+def refreshed_table(spark: SparkSession, data_dir: str, cutoff: str) -> VersionedProfiles:
+    """A versioned table: version 1 from rows loaded before ``cutoff`` (UTC), version 2 with the later rows upserted.
+
+    Made once per session and input.
+    """
+    key = (spark.sparkContext.applicationId, cutoff, input_signature(spark, table_path(data_dir, "inspection_rows")))
+    if key not in _REFRESHED:
+        raw, t = raw_rows(spark, data_dir), utc_instant(cutoff)
+        table = VersionedProfiles(spark, scratch_path(spark, "versioned"))
+        table.create(cleaning.clean_inspections(raw.where(F.col("loaded_at") < t)))
+        later = raw.where(F.col("loaded_at") >= t)
+        table.apply(cleaning.clean_inspections(later), maintenance.batch_fingerprint(later))
+        _REFRESHED[key] = table
+    return _REFRESHED[key]
+
+
 def refresh_profiles(spark, data_dir, cutoff="2026-07-01 00:00:00"):
     """Profiles of rows loaded before ``cutoff`` (UTC), then the later rows upserted."""
-    raw = raw_rows(spark, data_dir)
-    t = utc_instant(cutoff)
-    table = VersionedProfiles(spark, scratch_path(spark, "versioned"))
-    table.create(cleaning.clean_inspections(raw.where(F.col("loaded_at") < t)))
-    later = raw.where(F.col("loaded_at") >= t)
-    merged = table.apply(cleaning.clean_inspections(later), maintenance.batch_fingerprint(later))
-    return merged.nested(spark).select(*PROFILE_COLUMNS)
+    return refreshed_table(spark, data_dir, cutoff).current()[1].nested(spark).select(*PROFILE_COLUMNS)
+
+
+def grade_changes(spark, data_dir, cutoff="2026-07-01 00:00:00"):
+    """Restaurants whose grades the rows loaded from ``cutoff`` on have changed."""
+    table = refreshed_table(spark, data_dir, cutoff)
+    return maintenance.grade_changes(spark, table.at(1), table.current()[1])
+
+
+def stream_list_answers(spark, data_dir, cutoff="2026-07-01 00:00:00"):
+    """List requests answered as a stream, from the profiles that were current when each was made."""
+    table, folder = refreshed_table(spark, data_dir, cutoff), scratch_path(spark, "answers")
+    start_answer_stream(
+        spark, table_path(data_dir, "list_requests*"), neighborhoods(spark, data_dir), table,
+        {2: dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)}, f"{folder}/answers", f"{folder}/checkpoint",
+    ).awaitTermination()
+    return read_answers(spark, f"{folder}/answers")
 
 
 def write_profiles_by_borough(spark, data_dir):

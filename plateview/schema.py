@@ -156,13 +156,3 @@ DETAIL_REQUEST_SCHEMA = StructType([
     StructField("requested_at", TimestampType()),
     StructField("camis", StringType()),
 ])
-
-PIN_SCHEMA = StructType([
-    StructField("lat", DoubleType()),
-    StructField("lng", DoubleType()),
-    StructField("name", StringType()),
-    StructField("cuisine", StringType()),
-    StructField("grade", StringType()),
-    StructField("camis", LongType()),
-])
-

@@ -45,13 +45,13 @@ ROWS_CSV = """CAMIS,DBA,BORO,BUILDING,STREET,ZIPCODE,PHONE,CUISINE DESCRIPTION,I
 
 # Seven neighbourhood entries chosen to shadow borough and name searches.
 NEIGHBORHOODS = [
-    ("BK09", "Brooklyn Heights-Cobble Hill"),
-    ("BK73", "North Side-South Side"),
-    ("MN20", "Murray Hill-Kips Bay"),
-    ("MN27", "Chinatown"),
-    ("QN22", "Flushing"),
-    ("QN51", "Murray Hill"),
-    ("SI22", "West New Brighton-New Brighton-St. George"),
+    ("BK09", "Brooklyn Docks-Tanner Rise"),
+    ("BK73", "Upper Reach-Lower Reach"),
+    ("MN20", "Merrow Hill-Pier Bay"),
+    ("MN27", "Chinaberry"),
+    ("QN22", "Fallow Mill"),
+    ("QN51", "Merrow Hill"),
+    ("SI22", "West Orley-New Orley-St. Orme"),
 ]
 
 

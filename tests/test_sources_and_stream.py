@@ -98,7 +98,7 @@ def test_stored_documents_become_clean_rows(spark):
 def test_neighborhood_json_object(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "nbh.json")
-    entries = {"QN51": "Murray Hill", "BK09": "Brooklyn Heights-Cobble Hill", "MN27": "Chinatown"}
+    entries = {"QN51": "Merrow Hill", "BK09": "Brooklyn Docks-Tanner Rise", "MN27": "Chinaberry"}
     with open(path, "w", encoding="utf-8") as f:
         json.dump(entries, f, indent=4)
     got = {r["code"]: r["name"] for r in read_neighborhoods(spark, path).collect()}
