@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plateview.llm import (
     bpe, compression, decontaminate, language, linedup, neardup, neighbours, passages, pii, quality, rules, warc, whitening,
 )
+from plateview.llm.pii_examples import examples_with_spans
 from plateview.session import broadcast_if_small, join_null_safe, scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -141,12 +142,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans as ``kind:start:end``.
 
-    The field is trained on the first EXAMPLES documents by hash that have digits
-    or an @, labelled by the fixed patterns.
+    The field is trained on a small labelled table, which has forms that the
+    fixed patterns miss, and on EXAMPLES documents with digits or an @, taken by
+    a hash of their id and labelled by the patterns.
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    examples = docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(EXAMPLES)
-    field = pii.fit([(r.text, pii.pattern_spans(r.text)) for r in examples.collect()])
+    # Ids are chosen first, so that no task sends more than the texts that are used.
+    chosen = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
+    examples = sorted(r.text for r in docs.join(F.broadcast(chosen.distinct()), "doc_id").collect() if r.text)
+    field = pii.fit([*examples_with_spans(), *((text, pii.pattern_spans(text)) for text in examples)])
     found = pii.find(docs, field, keep_text=False)
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

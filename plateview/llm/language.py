@@ -55,6 +55,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
 
     Rows whose text or language is null are left out. What reaches the driver
     is one number for each language and bucket, whatever the size of the corpus.
+    Without any labelled row the model knows no language, and every text gets
+    ``und``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -116,6 +118,8 @@ def shares(likelihood: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 def text_shares(column: pa.Array, model: LanguageModel) -> np.ndarray:
     """A row of language shares for each text; all zero where a text has no words."""
     found = np.zeros((len(column), len(model.languages)))
+    if not model.languages:
+        return found
     for first, offsets, data in text_runs(column):
         folded, bucket = grams(data, offsets)
         letter = folded != 32

@@ -21,8 +21,9 @@ WIDTH, COLLIDING = 0.84, 0.599
 # Standard deviations below the expected number of collisions at which a vector is measured.
 MARGIN = 2.0
 GROWTH = 1.25
-SLICE_ROWS = 20_000
-BLOCK_QUERIES = 2_000
+SLICE_ROWS = 50_000
+# Each block of queries builds a slice's lines anew, which takes far less time than searching so many.
+BLOCK_QUERIES = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -40,32 +41,44 @@ class Lines:
         values = (vectors @ self.directions).T
         self.order = np.argsort(values, axis=1)
         self.values = np.take_along_axis(values, self.order, 1)
+        self.order = self.order.astype(np.int32)
         self.starts = np.arange(LINES) * len(vectors)
 
     def nearest(self, query: np.ndarray, leave_out: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and distances of about the ``k`` nearest vectors and any as near as the last of them."""
-        centre, n = query @ self.directions, len(self.vectors)
+        centre = query @ self.directions
         low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
-        hits, distances = np.zeros(n, np.int64), np.full(n, np.inf)
-        measured, wanted = leave_out.copy(), min(k, int((~leave_out).sum()))
+        hits, seen = np.zeros(len(self.vectors), np.int16), leave_out.copy()
+        left = int((~leave_out).sum())
+        wanted = min(k, left)
+        found, distances = np.empty(0, np.int64), np.empty(0)
         enough = LINES * COLLIDING - MARGIN * np.sqrt(LINES * COLLIDING * (1 - COLLIDING))
-        radius = 0.05 * np.linalg.norm(query)
+        # Scaled first, since squares of very small numbers are 0.
+        largest = np.abs(query).max()
+        radius = 0.05 * largest * np.linalg.norm(query / largest)
         while wanted:
             wider = [np.array([np.searchsorted(v, c + side * WIDTH * radius) for v, c in zip(self.values, centre)]) for side in (-1, 1)]
             for begin, end in ((wider[0], low), (high, wider[1])):
                 counts = np.maximum(end - begin, 0)
                 at = np.arange(counts.sum()) + np.repeat(self.starts + begin - (np.cumsum(counts) - counts), counts)
-                hits += np.bincount(self.order.ravel()[at], minlength=n)
+                touched = self.order.ravel()[at]
+                np.add.at(hits, touched, 1)
+                new = np.unique(touched[(hits[touched] >= enough) & ~seen[touched]])
+                seen[new] = True
+                found = np.concatenate([found, new])
+                distances = np.concatenate([distances, np.sqrt(((self.vectors[new] - query) ** 2).sum(1))])
             low, high = np.minimum(low, wider[0]), np.maximum(high, wider[1])
-            new = np.flatnonzero((hits >= enough) & ~measured)
-            measured[new] = True
-            distances[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(1))
-            last = np.partition(distances, wanted - 1)[wanted - 1]
-            if last <= radius or measured.all():
-                found = np.flatnonzero(distances <= last)
-                return found, distances[found]
+            if len(found) >= wanted:
+                last = np.partition(distances, wanted - 1)[wanted - 1]
+                if last <= radius or len(found) == left:
+                    near = distances <= last
+                    return found[near], distances[near]
             radius *= GROWTH
-        return np.empty(0, np.int64), np.empty(0)
+            if (low == high).all():
+                # Nothing lies near on any line yet: go on from where the first value does.
+                gaps = [np.abs(v[max(i - 1, 0) : i + 1] - c).min() for v, i, c in zip(self.values, low, centre)]
+                radius = max(radius, min(gaps) / WIDTH)
+        return found, distances
 
 
 def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 10) -> DataFrame:

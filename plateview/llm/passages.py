@@ -161,13 +161,14 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``(row, text)`` to one row for each stretch."""
     names = ("row", "start", "passages", "mark", "digest", "times")
     for batch in slices(batches):
-        rows, found = batch.column("row").to_numpy(), []
+        rows, found = batch.column("row"), []
         for first, offsets, data in text_runs(batch.column("text")):
             for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
-                found += [(np.full(len(s[0]), rows[first + i]), *s) for s in stretches(data[a:b])]
+                found += [(np.full(len(s[0]), first + i), *s) for s in stretches(data[a:b])]
         if found:
             kinds = (np.int64, np.int32, np.int32, np.int64, np.int64, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k)) for c, k in zip(zip(*found), kinds)], names)
+            own, *columns = (pa.array(np.concatenate(c).astype(k)) for c, k in zip(zip(*found), kinds))
+            yield pa.RecordBatch.from_arrays([rows.take(own), *columns], names)
 
 
 def _search(shard: pa.Table) -> pa.Table:
@@ -186,7 +187,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    marks = stored(docs.mapInArrow(_mark, "row long, start int, passages int, mark long, digest long, times int"), "marks")
+    marks = stored(docs.mapInArrow(_mark, "row binary, start int, passages int, mark long, digest long, times int"), "marks")
     again = marks.groupBy("mark").agg(F.sum("times").alias("n")).where("n > 1").select("mark")
     shared = stored(marks.drop("times").join(again, "mark", "left_semi"), "shared")
     distinct = stored(shared.groupBy("mark", "digest", "passages").agg(F.min(F.struct("row", "start")).alias("at"), F.count("*").alias("copies")), "distinct")
@@ -240,7 +241,7 @@ def remove_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     occurs twice nothing is left; a repeated row counts as another text. A null
     text is empty, and texts under LENGTH bytes stay whole.
     """
-    row = F.xxhash64(F.col(doc_id), F.col(text))
+    row = F.unhex(F.md5(F.concat_ws(":", F.col(doc_id), F.col(text))))
     spans = find_passages(docs.select(row.alias("row"), F.col(text).alias("text")))
     others = [c for c in docs.columns if c not in (text, "n_bytes", "removed", "kept")]
     joined = docs.select(*others, F.col(text).alias("_text"), row.alias("_row")).join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left")

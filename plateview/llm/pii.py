@@ -9,6 +9,7 @@ spans next to the ones from the patterns, which always stay.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,15 @@ from plateview.llm.arrow import add_columns
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# An e-mail address is a run of these characters, an @ and a domain.
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Windows are decoded together with others of like length, up to so many words with padding.
+DECODE_WORDS = 1 << 15
 # Words with a digit or an @ can be personal data; the field sees this many more on either side.
 CONTEXT = 3
 SHAPES = 1 << 12
@@ -47,13 +52,27 @@ def _holds(kind: str, text: str) -> bool:
         return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in text.split(".")))
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def emails(text: str) -> Iterator[Span]:
+    """E-mail addresses from left to right, none of which overlap; every character is looked at a few times at most."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        begin = at
+        while begin > done and text[begin - 1] in _LOCAL:
+            begin -= 1
+        domain = _DOMAIN.match(text, at) if begin < at else None
+        if domain:
+            yield "email", begin, domain.end()
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Spans ``(kind, start, end)`` of the fixed patterns in characters, by kind and place."""
-    kinds = KINDS[0 if "@" in text else 1 :] if re.search("[0-9]", text) else KINDS[: "@" in text]
-    return [(kind, m.start(), m.end()) for kind in kinds for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0])]
+    kinds = PATTERNS if re.search("[0-9]", text) else ()
+    return [*emails(text), *((kind, m.start(), m.end()) for kind in kinds for m in PATTERNS[kind].finditer(text) if _holds(kind, m[0]))]
 
 
 def shape(word: str) -> int:
@@ -153,6 +172,19 @@ def field_spans(text: str, field: Field) -> list[Span]:
     found = windows(text)
     if not found:
         return []
+    found.sort(key=len)
+    spans, first = [], 0
+    while first < len(found):
+        last = first + 1
+        while last < len(found) and (last + 1 - first) * len(found[last]) <= DECODE_WORDS:
+            last += 1
+        spans += _decode(text, found[first:last], field)
+        first = last
+    return sorted(spans, key=lambda span: span[1])
+
+
+def _decode(text: str, found: list[list[re.Match]], field: Field) -> list[Span]:
+    """The spans in some windows of a text, the last of which is the longest."""
     lengths = np.array([len(w) for w in found])
     scores = np.zeros((len(found), lengths.max(), len(KINDS) + 1))
     for row, window in enumerate(found):
@@ -176,7 +208,8 @@ def find(docs: DataFrame, field: Field, text: str = "text", keep_text: bool = Tr
     """Add ``base`` (spans of the patterns) and ``added`` (spans of the field that overlap none of them).
 
     Spans have a kind, a start and an end in characters, end exclusive, ordered
-    by kind and place. Null and empty texts have none.
+    by kind and place. Null and empty texts have none, and a row that comes again
+    is a row of its own.
     """
     one = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateview.llm.arrow import slices
+from plateview.session import broadcast_if_small, path_exists
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 1 << 15
 ARCHIVE_BYTES = 32 << 20
 READ_BYTES = 1 << 16
+MANIFEST = "_written"
 VERSION = b"WARC/1.1"
 ID_PREFIX = "urn:record:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -93,8 +95,9 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
                    date: str = "1970-01-01T00:00:00Z") -> int:
     """Write rows from ``mark_revisits`` as archives into ``folder`` and return how many records there are.
 
-    ``folder`` is a URI that every executor can write to. A file gets its name
-    only once it is whole, and a task that runs again replaces what it wrote,
+    ``folder`` is a URI that every executor can write to. Every attempt of a task
+    writes files with names of its own, and the table MANIFEST in the folder
+    lists those of the attempts that counted. ``read_archives`` reads no others,
     so lost executors leave no record missing or twice. A null payload is empty.
     """
     rows = pages.select(
@@ -105,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
         store.create_dir(path, recursive=True)
-        part, written = TaskContext.get().partitionId(), 0
+        part, attempt, written, listed = TaskContext.get().partitionId(), uuid.uuid4().hex, 0, []
 
         def records() -> Iterator[bytes]:
             nonlocal written
@@ -117,13 +120,15 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
                     yield record(row["key"], row["url"], body, digest, row["refers_to"], date)
 
         for number, data in enumerate(archives(records())):
-            unfinished = f"{path}/_{uuid.uuid4().hex}"
-            with store.open_output_stream(unfinished, compression=None) as out:
+            name, before = f"part-{part:06d}-{number:06d}-{attempt}.warc.zst", sum(n for _, n in listed)
+            with store.open_output_stream(f"{path}/{name}", compression=None) as out:
                 out.write(data)
-            store.move(unfinished, f"{path}/part-{part:06d}-{number:06d}.warc.zst")
-        yield pa.RecordBatch.from_pydict({"records": pa.array([written], pa.int64())})
+            listed.append((name, written - before))
+        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in listed], pa.string()), pa.array([n for _, n in listed], pa.int64())], ["name", "records"])
 
-    return rows.mapInArrow(run, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    rows.mapInArrow(run, "name string, records long").write.parquet(f"{folder}/{MANIFEST}")
+    written = pages.sparkSession.read.parquet(f"{folder}/{MANIFEST}")
+    return written.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
 def frames(data: memoryview) -> Iterator[bytes]:
@@ -183,7 +188,7 @@ def parse(content: bytes) -> dict:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each record of the archives in ``folder``.
+    """One row for each record of the archives in ``folder``; if it has a manifest, of those listed there.
 
     A record that breaks the format gives a row with only ``problem`` set; so
     does a damaged frame, after which the rest of that archive can't be read.
@@ -214,4 +219,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(waiting, kinds)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+    if path_exists(spark, f"{folder}/{MANIFEST}"):
+        listed = spark.read.parquet(f"{folder}/{MANIFEST}").select("name")
+        files = files.withColumn("name", F.substring_index("path", "/", -1)).join(broadcast_if_small(listed), "name", "left_semi")
     return files.select("content").mapInArrow(run, RECORD)

@@ -56,3 +56,8 @@ def test_shares_add_up():
 def test_held_out_accuracy(spark, sf001):
     out = jobs.detect_languages(spark, sf001).where("held_out").join(jobs.read(spark, sf001, "documents"), "doc_id")
     assert out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_no_labelled_rows(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert {(r.lang_pred, r.score) for r in language.identify(docs, language.fit(docs)).collect()} == {("und", 0.0)}

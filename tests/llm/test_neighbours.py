@@ -34,3 +34,10 @@ def test_ties_and_unusable_vectors(spark):
     out = neighbours.search(vectors, vectors.where("vec_id in (0, 5)"), k=2).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in out] == [(0, 1, 1), (0, 2, 2)]
     assert neighbours.search(vectors.limit(0), vectors).count() == 0
+
+
+def test_very_small_and_far_vectors(spark):
+    rows = [(0, [1e-170, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [1e150, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = neighbours.search(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in out] == [(1, 1.0), (2, 2.0), (3, 1e150)]

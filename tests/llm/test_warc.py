@@ -1,6 +1,7 @@
 """Archives round trip, revisits, damaged files and odd rows."""
 
 import hashlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,14 @@ def test_job_on_odd_tables(spark, odd):
     out = jobs.archive_pages(spark, odd)
     assert out.count() == pages.count() and out.where("problem is not null").count() == 0
     assert sorted(str(r[0]) for r in out.select("page_id").collect()) == sorted(str(r[0]) for r in pages.select("page_id").collect())
+
+
+def test_archives_of_lost_attempts_are_not_read(spark):
+    pages = spark.createDataFrame([(i, "u", f"text {i}".encode()) for i in range(20)], "page_id long, url string, html binary")
+    folder = scratch_path(spark, "test-archives").removeprefix("file:")
+    marked = warc.mark_revisits(pages, "page_id", "html")
+    assert warc.write_archives(marked, folder, "page_id", "url", "html") == 20
+    # Another attempt of a task had its rows in another order and wrote part of them before it was lost.
+    for archive in list(Path(folder).glob("*.warc.zst")):
+        archive.with_name("part-000000-000000-lost.warc.zst").write_bytes(archive.read_bytes())
+    assert sorted(int(r.record_id) for r in warc.read_archives(spark, folder).collect()) == list(range(20))
