@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
+import threading
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,6 +35,8 @@ MAX_STATES = 160_000
 MAX_PAIRS = 200_000
 MAX_STRETCHES = 400_000
 DECODE_TOKENS = 1 << 16
+# A worker that has had nothing to encode for so long gives up what it remembers.
+IDLE_SECONDS = 4
 
 
 class Vocabulary:
@@ -228,6 +232,24 @@ def encoder(path: str) -> Encoder:
     return Encoder(load_ranks(path))
 
 
+_release: list[threading.Timer] = []
+
+
+def _forget() -> None:
+    encoder.cache_clear()
+    gc.collect()
+
+
+def _in_use(busy: bool) -> None:
+    """Keep encoders while a task encodes and shortly after, for the next one; then leave their memory to other jobs."""
+    while _release:
+        _release.pop().cancel()
+    if not busy:
+        _release.append(threading.Timer(IDLE_SECONDS, _forget))
+        _release[0].daemon = True
+        _release[0].start()
+
+
 @lru_cache(maxsize=2)
 def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens' bytes one after another, with each token's place and length."""
@@ -267,12 +289,14 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _in_use(True)
         own = encoder(ranks_path)
         for batch in slices(batches):
             texts = batch.column(text).cast(pa.binary() if pa.types.is_string(batch.column(text).type) else pa.large_binary())
             found = [own.encode(t.as_py().decode("utf-8", "replace")) if t.is_valid else np.empty(0, np.int32) for t in texts]
             flat = np.concatenate(found) if found else np.empty(0, np.int32)
             yield _with_column(batch, ids, list_column(flat, [len(x) for x in found], pa.int32()))
+        _in_use(False)
 
     docs = docs.drop(ids)
     return docs.mapInArrow(run, docs.withColumn(ids, F.lit(None).cast("array<int>")).schema)
