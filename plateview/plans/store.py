@@ -99,7 +99,7 @@ def write_search_index(spark: SparkSession, store: ProfileStore, index: DataFram
     gram_frequencies(store.text_index(spark)).write.mode("overwrite").parquet(store.gram_freq_path)
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Rows spread over the cluster's cores when the input has fewer splits than that.
 
     A large input already has many more splits than cores and is left alone;
@@ -122,12 +122,12 @@ class LazyProfileStore(ProfileStore):
 
     def profiles(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.profiles_path}/_SUCCESS"):
-            fold_profiles(_spread(self.clean_rows())).sortWithinPartitions("camis").write.mode("overwrite").parquet(self.profiles_path)
+            fold_profiles(spread(self.clean_rows())).sortWithinPartitions("camis").write.mode("overwrite").parquet(self.profiles_path)
         return super().profiles(spark)
 
     def history(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.history_path}/_SUCCESS"):
-            history_entries(_spread(self.clean_rows())).sortWithinPartitions(
+            history_entries(spread(self.clean_rows())).sortWithinPartitions(
                 "camis", "pos"
             ).write.mode("overwrite").parquet(self.history_path)
         return super().history(spark)
