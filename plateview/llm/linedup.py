@@ -158,22 +158,18 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(at, other_at)`` of one of ``lines`` and an earlier line that share enough of their heads to be alike.
+    """Pairs ``(at, other_at)`` of one of ``lines`` and an earlier line that may be alike by their heads.
 
-    Of the two lines, take the one whose heads end at the more rare shingle: the
-    other has none of its heads but the common ones. So they share no more than
-    those and the shingles after the heads.
+    The rarest shingle that two lines share has all the others after it in both
+    sets. So lines that are alike share one with enough room behind it, and the
+    join gives no rows for shingles without.
     """
     others = shared.select("shingle", F.col("at").alias("other_at"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     room = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
-    larger = F.greatest("n", "other_n")
-    after = F.ceil(F.lit(percent) * larger / F.lit(100)) - 1
     return (
         lines.join(others, "shingle")
-        .where((F.col("other_at") < F.col("at")) & (100 * F.least("n", "other_n") >= percent * larger))
-        .groupBy("at", "other_at", "n", "other_n").agg(F.count("*").alias("common"), F.max(room).alias("room"))
-        .where(F.least(F.col("common") + after, "room") >= _least_common("n", "other_n", percent))
-        .select("at", "other_at")
+        .where((F.col("other_at") < F.col("at")) & (room >= _least_common("n", "other_n", percent)))
+        .select("at", "other_at").distinct()
     )
 
 
