@@ -79,13 +79,14 @@ def _clean_text_fields(tokens=MISSING_TOKENS, typed=frozenset()) -> dict[str, Co
     return out
 
 
-def clean_inspections(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+def clean_inspections(raw: DataFrame, tokens=MISSING_TOKENS, keep=()) -> DataFrame:
     """Typed, cleaned rows from raw feed rows, one per input row, duplicates kept.
 
     Tokens become null; the id becomes a bigint when it is ASCII digits; borough,
     cuisine and grade are trimmed and upper-cased; dates are parsed day first;
     ZIP code, phone and score lose a trailing '.0' and the score becomes an int;
-    coordinates become doubles when they are decimal numbers.
+    coordinates become doubles when they are decimal numbers. Columns named in
+    ``keep`` follow unchanged.
     """
     kinds = {f.name: f.dataType for f in raw.schema.fields}
     typed = frozenset(
@@ -93,7 +94,7 @@ def clean_inspections(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         if c in kinds and not isinstance(kinds[c], StringType)
     )
     rules = _clean_text_fields(tokens, typed)
-    return raw.select(*[rules[c].cast(CLEAN_SCHEMA[c].dataType).alias(c) for c in CLEAN_COLUMNS])
+    return raw.select(*[rules[c].cast(CLEAN_SCHEMA[c].dataType).alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
 def zipcode_text(docs: DataFrame) -> DataFrame:

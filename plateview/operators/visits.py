@@ -9,11 +9,15 @@ has, however many rows it has.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateview.operators.profiles import history_entry
+from plateview.session import broadcast_if_small, scratch_path
 
 # The date of restaurants that have not been inspected yet.
 NOT_INSPECTED = dt.date(1900, 1, 1)
@@ -73,3 +77,27 @@ def grade_periods(clean: DataFrame) -> DataFrame:
     return begins.select(
         "camis", F.col("inspection_date").alias("valid_from"), F.lead("inspection_date").over(order).alias("valid_to"), "grade",
     )
+
+
+def violations_together(clean: DataFrame, min_share: float) -> DataFrame:
+    """``(codes, visits, share, lift)`` for every set of codes that at least ``min_share`` of the visits cited in full.
+
+    Only visits with a code count. ``lift`` compares the share with the one that
+    codes cited independently of each other would have.
+    """
+    spark = clean.sparkSession
+    folder = scratch_path(spark, "violation-sets")
+    keys = ["camis", "inspection_date", "inspection_type"]
+    cited = inspected_rows(clean).where(F.col("violation_code").isNotNull()).groupBy(*keys).agg(F.collect_set("violation_code").alias("codes"))
+    cited.select("codes").write.parquet(f"{folder}/visits")
+    cited = spark.read.parquet(f"{folder}/visits")
+    total = max(cited.count(), 1)
+    # Half a visit less than the fewest that are enough, so that rounding can't move the limit.
+    fewest = max(math.ceil(Fraction(str(min_share)) * total), 1)
+    model = FPGrowth(itemsCol="codes", minSupport=(fewest - 0.5) / total).fit(cited)
+    sets = model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("visits"))
+    sets.write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets").withColumn("share", F.col("visits") / total)
+    alone = sets.where(F.size("codes") == 1).select(F.col("codes")[0].alias("code"), F.col("share").alias("alone"))
+    members = sets.select("*", F.explode("codes").alias("code")).join(broadcast_if_small(alone), "code")
+    return members.groupBy("codes", "visits", "share").agg((F.col("share") / F.product("alone")).alias("lift"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from plateview.functions import labels as L
 from plateview.functions.dates import format_iso
 from plateview.functions.text import MISSING_TOKENS
-from plateview.operators import bulk, cleaning, geo, nearby, profiles as P, search, validation, visits
+from plateview.operators import bulk, cleaning, geo, nearby, profiles as P, risk, search, summaries, validation, visits
 from plateview.operators.search import DEFAULT_LIMIT
 from plateview.plans import api
 from plateview.plans import maintenance
@@ -503,6 +503,34 @@ def nearest_grade_a(spark, data_dir, k=3):
     return found.select(F.col("id").alias("camis"), "pos", F.col("near_id").alias("near_camis"), "distance_m")
 
 
+def violations_together(spark, data_dir, min_share=0.01):
+    """Sets of violations that at least ``min_share`` of the visits with violations cited together."""
+    return visits.violations_together(clean_rows(spark, data_dir), min_share)
+
+
+def visit_risk(spark, data_dir, cutoff="2026-07-01"):
+    """How likely each visit from ``cutoff`` on was to find a critical violation, judged by what was known before."""
+    return risk.visit_risk(visits.inspection_visits(clean_rows(spark, data_dir)), dt.date.fromisoformat(cutoff))
+
+
+# Summaries for the page ------------------------------------------------------
+
+def facet_counts(spark, data_dir):
+    """How many restaurants each choice of borough, cuisine and grade would show."""
+    return summaries.facet_counts(stored_profiles(spark, data_dir))
+
+
+def neighborhood_grades(spark, data_dir):
+    """Restaurants per grade, share graded A and mean latest score of every neighbourhood."""
+    return summaries.neighborhood_grades(stored_profiles(spark, data_dir), neighborhoods(spark, data_dir))
+
+
+def map_tiles(spark, data_dir):
+    """Counts by grade for every map tile with a restaurant, at every zoom level."""
+    listed = stored_profiles(spark, data_dir).withColumn("list_grade", F.coalesce("list_grade", "grade"))
+    return summaries.map_tiles(geo.markers(listed))
+
+
 # Request logs --------------------------------------------------------------
 
 _ANSWERED: dict[tuple, str] = {}
