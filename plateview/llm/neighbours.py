@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by counting collisions on random projections.
 
 Each vector is projected onto many random lines, and each line keeps its
-values sorted. Around a query's own value a window is opened on every line. A
-vector that lies in the windows of enough lines is measured exactly. The
-windows grow with the search radius until the neighbours found lie within it,
-at which point a vector inside the radius has been missed with a small, known
-probability only.
+values sorted. Around a query's own value a window is opened on every line, and
+vectors collide with the query on the lines where they lie in its window. Those
+that collide most often in narrow windows are measured first: the neighbours
+wanted are no further than the last of the best of them. With windows made for
+that distance, every vector that collides on enough lines is measured, and one
+within the distance is missed with a small, known probability only.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ LINES = 128
 WIDTH, COLLIDING = 0.84, 0.599
 # Standard deviations below the expected number of collisions at which a vector is measured.
 MARGIN = 2.0
-GROWTH = 1.25
+# The first windows hold this share of the vectors on either side, and so many of the vectors in them are measured.
+FIRST_SHARE, FIRST_MEASURED = 1 / 16, 200
+# Collisions are counted for so many vectors at a time, so that working arrays stay in the CPU's cache.
+COUNTED = 1024
 SLICE_ROWS = 50_000
 # Each block of queries builds a slice's lines anew, which takes far less time than searching so many.
 BLOCK_QUERIES = 20_000
@@ -39,46 +43,49 @@ class Lines:
         self.vectors = vectors
         self.directions = np.random.default_rng(5).normal(size=(vectors.shape[1], LINES))
         values = (vectors @ self.directions).T
-        self.order = np.argsort(values, axis=1)
-        self.values = np.take_along_axis(values, self.order, 1)
-        self.order = self.order.astype(np.int32)
-        self.starts = np.arange(LINES) * len(vectors)
+        order = np.argsort(values, axis=1)
+        self.values = np.take_along_axis(values, order, 1)
+        self.kind = np.min_scalar_type(len(vectors))
+        places = np.empty(values.shape, self.kind)
+        np.put_along_axis(places, order, np.arange(len(vectors), dtype=self.kind)[None], 1)
+        self.places = [np.ascontiguousarray(places[:, i : i + COUNTED]) for i in range(0, len(vectors), COUNTED)]
+        self.room = [np.empty((LINES, COUNTED), kind) for kind in (self.kind, bool)]
+
+    def collisions(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """On how many lines each vector has a place from ``low`` to before ``high``."""
+        low, width = low.astype(self.kind)[:, None], (high - low).astype(self.kind)[:, None]
+        found = []
+        for places in self.places:
+            after, inside = (room[:, : places.shape[1]] for room in self.room)
+            # Places before the window wrap around to large numbers.
+            np.less(np.subtract(places, low, out=after), width, out=inside)
+            found.append(inside.view(np.uint8).sum(0, dtype=np.uint8))
+        return np.concatenate(found)
+
+    def distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.vectors[rows] - query) ** 2).sum(1))
 
     def nearest(self, query: np.ndarray, leave_out: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and distances of about the ``k`` nearest vectors and any as near as the last of them."""
-        centre = query @ self.directions
-        low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
-        hits, seen = np.zeros(len(self.vectors), np.int16), leave_out.copy()
-        left = int((~leave_out).sum())
-        wanted = min(k, left)
-        found, distances = np.empty(0, np.int64), np.empty(0)
-        enough = LINES * COLLIDING - MARGIN * np.sqrt(LINES * COLLIDING * (1 - COLLIDING))
-        # Scaled first, since squares of very small numbers are 0.
-        largest = np.abs(query).max()
-        radius = 0.05 * largest * np.linalg.norm(query / largest)
-        while wanted:
-            wider = [np.array([np.searchsorted(v, c + side * WIDTH * radius) for v, c in zip(self.values, centre)]) for side in (-1, 1)]
-            for begin, end in ((wider[0], low), (high, wider[1])):
-                counts = np.maximum(end - begin, 0)
-                at = np.arange(counts.sum()) + np.repeat(self.starts + begin - (np.cumsum(counts) - counts), counts)
-                touched = self.order.ravel()[at]
-                np.add.at(hits, touched, 1)
-                new = np.unique(touched[(hits[touched] >= enough) & ~seen[touched]])
-                seen[new] = True
-                found = np.concatenate([found, new])
-                distances = np.concatenate([distances, np.sqrt(((self.vectors[new] - query) ** 2).sum(1))])
-            low, high = np.minimum(low, wider[0]), np.maximum(high, wider[1])
-            if len(found) >= wanted:
-                last = np.partition(distances, wanted - 1)[wanted - 1]
-                if last <= radius or len(found) == left:
-                    near = distances <= last
-                    return found[near], distances[near]
-            radius *= GROWTH
-            if (low == high).all():
-                # Nothing lies near on any line yet: go on from where the first value does.
-                gaps = [np.abs(v[max(i - 1, 0) : i + 1] - c).min() for v, i, c in zip(self.values, low, centre)]
-                radius = max(radius, min(gaps) / WIDTH)
-        return found, distances
+        rows = np.flatnonzero(~leave_out)
+        if len(rows) > max(k, FIRST_MEASURED):
+            n, centre = len(self.vectors), query @ self.directions
+            at, side = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)]), int(n * FIRST_SHARE) + 1
+            hits = self.collisions(np.maximum(at - side, 0), np.minimum(at + side, n))[rows]
+            first = rows[np.argpartition(hits, -max(k, FIRST_MEASURED))[-max(k, FIRST_MEASURED) :]]
+            radius = np.partition(self.distances(first, query), k - 1)[k - 1]
+            # Equal vectors may differ in the last digits of their values.
+            reach = WIDTH * radius + 1e-12 * np.abs(centre).max()
+            low, high = (np.array([np.searchsorted(v, c + s * reach, to) for v, c in zip(self.values, centre)]) for s, to in ((-1, "left"), (1, "right")))
+            enough = LINES * COLLIDING - MARGIN * np.sqrt(LINES * COLLIDING * (1 - COLLIDING))
+            measured = (self.collisions(low, high) >= enough) & ~leave_out
+            measured[first] = True
+            rows = np.flatnonzero(measured)
+        distances = self.distances(rows, query)
+        if len(rows) > k:
+            near = distances <= np.partition(distances, k - 1)[k - 1]
+            rows, distances = rows[near], distances[near]
+        return rows, distances
 
 
 def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 10) -> DataFrame:

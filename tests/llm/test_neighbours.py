@@ -26,6 +26,19 @@ def test_recall_and_scores(spark, sf001, monkeypatch):
     assert hits >= 0.9 * wanted > 0
 
 
+def test_windows_leave_most_vectors_out():
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(40, 16)), 100, 0) + rng.normal(scale=0.01, size=(4000, 16))
+    vectors[100:400] = vectors[0]
+    lines, measured, hits = neighbours.Lines(vectors), [], 0
+    distances = lines.distances
+    lines.distances = lambda rows, query: measured.append(len(rows)) or distances(rows, query)
+    for i in range(0, 4000, 100):
+        rows, _ = lines.nearest(vectors[i], np.arange(4000) == i, 10)
+        hits += len({r for r, _ in brute_force(np.arange(4000), vectors, i)} & set(rows))
+    assert hits >= 0.95 * 400 and len(measured) <= 2 * 40 and sum(measured) < 0.2 * 40 * 4000
+
+
 def test_ties_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, 1.0]), (1, [0.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [nan, 1.0]),
