@@ -170,54 +170,25 @@ class Transducer:
         return out
 
 
-class NotCut(Exception):
-    """A space that is followed by white space or by nothing does not begin a piece."""
-
-
 class Encoder(dict):
-    """Packed ids of text between two spaces, with the space before it, as far as seen.
-
-    The split pattern begins a piece at every space that a visible character
-    follows, so such stretches can be encoded, and remembered, one by one.
-    """
+    """Packed ids of the pieces that texts are split into, as far as seen."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = Transducer(Vocabulary(ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, stretch: str) -> bytes:
-        if not stretch or stretch[0].isspace():
-            raise NotCut
-        first, *rest = self.split(" " + stretch)
-        packed = self.get(first[1:]) if rest else None
-        if packed is None:
-            packed = self.remember(first[1:], array("i", self.transducer(first.encode())).tobytes())
-        if rest:
-            packed = self.remember(stretch, packed + self.pieces("".join(rest)))
-        return packed
-
-    def remember(self, stretch: str, packed: bytes) -> bytes:
-        if len(stretch) <= 64:
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("i", self.transducer(piece.encode())).tobytes()
+        if len(piece) <= 64:
             if len(self) > MAX_STRETCHES:
                 self.clear()
-            self[stretch] = packed
+            self[piece] = packed
         return packed
 
-    def pieces(self, text: str) -> bytes:
-        out = []
-        for piece in self.split(text):
-            out += self.transducer(piece.encode())
-        return array("i", out).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        first, *rest = text.split(" ")
-        try:
-            packed = self.pieces(first) + b"".join(map(self.__getitem__, rest))
-        except NotCut:
-            packed = self.pieces(text)
-        return np.frombuffer(packed, np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -45,6 +45,13 @@ def test_forgetting_changes_nothing(expected, monkeypatch):
         assert encoder.encode(text).tolist() == expected.encode_ordinary(text)
 
 
+def test_known_pieces_are_not_encoded_again(monkeypatch):
+    encoder, text = bpe.Encoder(bpe.load_ranks(PATH)), "if here:\n    go(there)  or stay, "
+    first = encoder.encode(text).tolist()
+    monkeypatch.setattr(encoder, "transducer", None)
+    assert encoder.encode(text).tolist() == first
+
+
 def test_characters_split_between_chunks():
     ids = bpe.encoder(PATH).encode("né 漢字 😀!")
     assert "".join(bpe.decode_stream(np.array_split(ids, len(ids)), PATH)) == "né 漢字 😀!"
