@@ -19,6 +19,10 @@ from plateview.operators.textmatch import gram_frequencies, text_index
 from plateview.session import join_null_safe, path_exists, scratch_path
 
 
+# Places that a restaurant's rows are dealt out to.
+SHARES = 4
+
+
 @dataclass(frozen=True)
 class ProfileStore:
     """Location of a built store.
@@ -104,10 +108,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A large input already has many more splits than cores and is left alone;
     a small one read from a single file would otherwise keep the map side of
-    both aggregations in one or two tasks.
+    both aggregations in one or two tasks. A restaurant's rows go to at most
+    ``SHARES`` places, by their date: so most of them combine before the next
+    shuffle, and no task takes all rows of a large restaurant.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition("camis", F.pmod(F.xxhash64("inspection_date"), F.lit(SHARES)))
 
 
 @dataclass(frozen=True)

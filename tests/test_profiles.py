@@ -11,6 +11,7 @@ from plateview.operators.profiles import build_profiles, explode_profile_history
 from plateview.plans import jobs
 from plateview.plans.maintenance import VersionedProfiles, read_profiles_by_borough, write_profiles_by_borough
 from plateview.plans.oracles import SQL_DIR
+from plateview.plans.store import SHARES, spread
 from plateview.schema import HISTORY_FIELDS, PROFILE_COLUMNS
 from plateview.session import scratch_path
 from tests.compare import diff, duck, duck_rows, spark_rows
@@ -158,3 +159,11 @@ def test_profiles_from_documents_match_reference(spark, folder):
     _, want_h = duck_rows(con, prefix + "SELECT * FROM history")
     got_h = spark_rows(explode_profile_history(built))
     assert got_h == want_h, diff(got_h, want_h)
+
+
+def test_spreading_keeps_most_rows_of_a_restaurant_together(spark):
+    day = F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % 97).cast("int"))
+    rows = spark.range(4000, numPartitions=1).select((F.col("id") % 20).alias("camis"), day.alias("inspection_date"))
+    placed = spread(rows).withColumn("place", F.spark_partition_id())
+    counts = placed.groupBy("camis").agg(F.countDistinct("place").alias("places"), F.count("*").alias("n")).collect()
+    assert len(counts) == 20 and all(r.places <= SHARES and r.n == 200 for r in counts)
