@@ -79,3 +79,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linedup.find_repeats(docs).count() == 0
     assert linedup.find_links(docs).count() == 0
+
+
+def test_sets_are_made_where_the_texts_are(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f {i}\nother words {i}") for i in range(500)], "doc_id long, text string")
+    wanted = {(i, i % 2) for i in range(0, 500, 5)}
+    at = spark.createDataFrame([((i, k),) for i, k in wanted], "at struct<doc_id long, line int>")
+    sets = linedup.line_sets(docs, linedup.count_levels(docs), linedup.mark_lines(at))
+    found = {(r.doc_id, r.line) for r in sets.collect()}
+    assert wanted <= found and len(found) < 2 * len(wanted)
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
