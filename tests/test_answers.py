@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plateview.operators import cleaning
+from plateview.operators import bulk, cleaning
 from plateview.operators.profiles import fold_profiles
 from plateview.plans import api, jobs
 from plateview.plans.maintenance import grade_changes
@@ -58,3 +58,12 @@ def test_streamed_answers_survive_restarts_in_any_batches(spark, sf0001):
     latest = {row[:4] for row in got if row[4] == 2}
     recent = requests.where(F.col("requested_at") >= jobs.utc_instant(CUTOFF)).select("request_id")
     assert latest == set(spark_rows(jobs.answer_list_requests(spark, sf0001).join(recent, "request_id")))
+
+
+def test_answers_are_the_same_when_ids_are_searched_in_ranges(spark, sf0001, monkeypatch):
+    profiles, neighborhoods = jobs.stored_profiles(spark, sf0001), jobs.neighborhoods(spark, sf0001)
+    answer = lambda: spark_rows(bulk.answer_list_requests(jobs.list_requests(spark, sf0001), profiles, neighborhoods, True, 5))
+    whole, in_ranges = answer(), bulk.id_ranges(profiles, 10)
+    assert len(in_ranges) > 1 and sum(profiles.where(r).count() for r in in_ranges) == profiles.count()
+    monkeypatch.setattr(bulk, "id_ranges", lambda *_: in_ranges)
+    assert whole and answer() == whole
