@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateview.session import broadcast_if_small
 
 GRAM_LENGTH = 3
 
@@ -78,7 +79,8 @@ def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRA
         F.min_by("gram", F.struct("df", "gram")).alias("gram")
     )
     # One probe gram per term and distinct (key, gram) index rows: the pairs are unique.
-    candidates = chosen.join(index, "gram").select("term", key)
+    # Terms are far fewer than index rows, which so stay where they are, however common their gram.
+    candidates = index.join(broadcast_if_small(chosen), "gram").select("term", key)
     texts_r = t.withColumnRenamed(key, "_text_key")
     found = F.col(key).eqNullSafe(F.col("_text_key")) & F.col("text").contains(F.col("term"))
     return candidates.join(texts_r, found, "left_semi")

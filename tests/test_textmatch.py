@@ -32,3 +32,17 @@ def test_gram_shapes(spark):
     ).first()
     assert set(row["t"]) == {"", "A", "B", "AB", "BA", "ABA"}
     assert row["g"] == ["AB"]
+
+
+def test_the_index_stays_in_place_also_for_a_common_gram(spark):
+    texts = spark.createDataFrame([(i, f"AB{i}") for i in range(50)], "id long, text string")
+    terms = spark.createDataFrame([("AB",), ("AB7",)], "term string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = substring_matches(terms, texts, "id")
+        assert "BroadcastHashJoin [gram" in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 51
+    finally:
+        spark.conf.set(setting, before)
