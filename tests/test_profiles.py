@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from plateview.operators import cleaning
+from plateview.operators import cleaning, profiles as P
 from plateview.operators.profiles import build_profiles, explode_profile_history
 from plateview.plans import jobs
 from plateview.plans.maintenance import VersionedProfiles, read_profiles_by_borough, write_profiles_by_borough
 from plateview.plans.oracles import SQL_DIR
 from plateview.plans.store import SHARES, spread
-from plateview.schema import HISTORY_FIELDS, PROFILE_COLUMNS
+from plateview.schema import CLEAN_SCHEMA, HISTORY_FIELDS, PROFILE_COLUMNS
 from plateview.session import scratch_path
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_root
@@ -167,3 +167,22 @@ def test_spreading_keeps_most_rows_of_a_restaurant_together(spark):
     placed = spread(rows).withColumn("place", F.spark_partition_id())
     counts = placed.groupBy("camis").agg(F.countDistinct("place").alias("places"), F.count("*").alias("n")).collect()
     assert len(counts) == 20 and all(r.places <= SHARES and r.n == 200 for r in counts)
+
+
+def history_of_two(spark):
+    visits = [(camis, day, text) for camis in (1, None) for day in range(7) for text in "ab"]
+    rows = spark.createDataFrame(visits, "camis long, day int, action string")
+    day = F.date_add(F.lit("2026-01-01").cast("date"), F.col("day"))
+    others = {f.name: F.lit(None).cast(f.dataType) for f in CLEAN_SCHEMA if f.name not in ("camis", "action")}
+    return rows.select("camis", "action", *[v.alias(c) for c, v in (others | {"inspection_date": day}).items()])
+
+
+def test_long_histories_are_put_together_from_runs(spark, monkeypatch):
+    monkeypatch.setattr(P, "RUN", 4, raising=False)
+    nested = build_profiles(history_of_two(spark))
+    want = [(f"2026-01-0{day}", text) for day in range(7, 0, -1) for text in "ba"]
+    for row in nested.collect():
+        assert [(str(e.inspection_date), e.action) for e in row.violations] == want
+    profiles, history = (spark.createDataFrame([(1, x)], f"camis long, {c}") for x, c in (("name", "dba string"), (1, "pos int")))
+    plan = P.nest_history(profiles, history, F.struct("pos"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
