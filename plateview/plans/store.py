@@ -130,7 +130,7 @@ class LazyProfileStore(ProfileStore):
 
     def profiles(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.profiles_path}/_SUCCESS"):
-            fold_profiles(spread(self.clean_rows())).sortWithinPartitions("camis").write.mode("overwrite").parquet(self.profiles_path)
+            fold_profiles(self.clean_rows()).sortWithinPartitions("camis").write.mode("overwrite").parquet(self.profiles_path)
         return super().profiles(spark)
 
     def history(self, spark: SparkSession) -> DataFrame:

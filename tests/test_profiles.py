@@ -177,6 +177,12 @@ def history_of_two(spark):
     return rows.select("camis", "action", *[v.alias(c) for c, v in (others | {"inspection_date": day}).items()])
 
 
+def test_rows_are_dealt_by_restaurant_before_they_are_folded(spark):
+    plan = P.fold_profiles(history_of_two(spark))._jdf.queryExecution().executedPlan().toString()
+    # The last exchange of the text is the first to run; no aggregate comes below it.
+    assert "REBALANCE" in plan and "Aggregate" not in plan[plan.index("REBALANCE"):]
+
+
 def test_long_histories_are_put_together_from_runs(spark, monkeypatch):
     monkeypatch.setattr(P, "RUN", 4, raising=False)
     nested = build_profiles(history_of_two(spark))
