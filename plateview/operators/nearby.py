@@ -9,9 +9,13 @@ size next to the query.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateview.session import shuffle_partitions
+
 EARTH_RADIUS_M = 6_371_000
 # Edge of the smallest cubes in metres; each size doubles the one before, and the last spans the earth.
 SMALLEST_M = 4
@@ -39,6 +43,12 @@ def _cube(size: Column) -> list[Column]:
     return [F.floor(EARTH_RADIUS_M * value / edge).alias(name) for name, value in axes.items()]
 
 
+def _reach_m(size: Column) -> Column:
+    """The greatest distance in metres between two points of one cube, rounded up."""
+    chord = math.sqrt(3) * SMALLEST_M * F.pow(F.lit(2.0), size)
+    return F.ceil(2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))) + 1
+
+
 def nearest(queries: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """``(id, pos, near_id, distance_m)``: the ``k`` nearest of ``places`` with the same ``kind``, for each query.
 
@@ -58,13 +68,17 @@ def nearest(queries: DataFrame, places: DataFrame, k: int) -> DataFrame:
     chosen = around.groupBy("id").agg(F.min("size").alias("smallest"))
     # Where there are fewer than k of the kind anywhere, the largest cubes give all of them.
     sized = queries.join(chosen, "id", "left").withColumn("size", F.least(F.coalesce("smallest", F.lit(SIZES)) + 1, F.lit(SIZES - 1)))
+    # Few bytes become many pairs, so Spark must not put these rows into a few tasks.
+    sized = sized.repartition(shuffle_partitions(queries.sparkSession), "id")
     beside = F.array(*[F.lit(step) for step in (-1, 0, 1)])
-    searched = sized.select(F.col("id").alias("query"), "kind", F.col("lat").alias("query_lat"), F.col("lng").alias("query_lng"), "size", *_cube(F.col("size")))
+    searched = sized.select(F.col("id").alias("query"), "kind", F.col("lat").alias("query_lat"), F.col("lng").alias("query_lng"), "size", _reach_m(F.col("size") - 1).alias("reach"), *_cube(F.col("size")))
     for axis in "xyz":
         searched = searched.withColumn("step", F.explode(beside)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
 
-    pairs = searched.join(placed, cube).select(
-        F.col("query").alias("id"), F.col("id").alias("near_id"), distance_m("query_lat", "query_lng", "lat", "lng").alias("distance_m"),
+    # The k nearest are no further than the smallest cube is wide; all others are left out before the rest is sorted.
+    apart = distance_m("query_lat", "query_lng", "lat", "lng")
+    pairs = searched.join(placed, cube).where(apart <= F.col("reach")).select(
+        F.col("query").alias("id"), F.col("id").alias("near_id"), apart.alias("distance_m"),
     )
     order = Window.partitionBy("id").orderBy("distance_m", "near_id")
     return pairs.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k).select("id", "pos", "near_id", "distance_m")

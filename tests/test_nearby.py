@@ -29,3 +29,10 @@ def test_equals_all_pairs(spark):
         want |= {(i, pos + 1, other, distance) for pos, (distance, other) in enumerate(near)}
     assert {tuple(r) for r in nearest(make(queries), make(places), 4).collect()} == want
     assert nearest(make(queries), make([]), 4).count() == 0
+
+
+def test_far_places_are_left_out_before_sorting(spark):
+    make = lambda first: spark.range(first, first + 9).selectExpr("id", "'a' AS kind", "40.7D AS lat", "-73.9D + id * 1e-4D AS lng")
+    found = nearest(make(0), make(100), 3)
+    assert "reach" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 27
