@@ -192,3 +192,16 @@ def test_long_histories_are_put_together_from_runs(spark, monkeypatch):
     profiles, history = (spark.createDataFrame([(1, x)], f"camis long, {c}") for x, c in (("name", "dba string"), (1, "pos int")))
     plan = P.nest_history(profiles, history, F.struct("pos"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_only_long_histories_are_gathered_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(P, "RUN", 4)
+    counts = {1: 9, 2: 4, 3: 0, None: 5}
+    profiles = spark.createDataFrame([(camis, f"name {camis}") for camis in counts], "camis long, dba string")
+    history = spark.createDataFrame([(camis, pos) for camis, n in counts.items() for pos in range(n, 0, -1)], "camis long, pos int")
+    nested = P.nest_history(profiles, history, F.col("pos"))
+    plan = nested._jdf.queryExecution().executedPlan().toString()
+    want = {camis: (f"name {camis}", list(range(1, n + 1)) or None) for camis, n in counts.items()}
+    assert {r.camis: (r.dba, r.violations) for r in nested.collect()} == want
+    # Runs are dealt to a fixed number of tasks before any is put together, and short histories take one shuffle.
+    assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Exchange") == 3
