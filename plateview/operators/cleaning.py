@@ -63,6 +63,10 @@ def _clean_text_fields(tokens=MISSING_TOKENS, typed=frozenset()) -> dict[str, Co
     a bigint or coordinates as doubles); they keep their value, NaN aside.
     """
     t = {c: nullify_token(c, tokens) for c in RAW_COLUMNS}
+    # The rules of all columns together make code that the JVM compiles badly. A function with
+    # a lambda among them makes Spark split that code into small methods.
+    missing = F.exists(F.array(*map(F.lit, tokens)).cast("array<string>"), lambda token: token == F.trim("nta"))
+    t["nta"] = F.when(~missing, F.col("nta"))
     out = dict(t)
     out["camis"] = ascii_digits_to_long(t["camis"])
     for c in CATEGORY_COLUMNS:

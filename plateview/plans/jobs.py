@@ -181,7 +181,10 @@ def latest_known_grade(spark, data_dir):
 
 def collect_history(spark, data_dir):
     """Per restaurant, its whole sorted history and its size."""
-    return P.collect_history(store(spark, data_dir).nested(spark))
+    history = stored_history(spark, data_dir)
+    # Every restaurant has one first entry, so the folded profiles are not needed.
+    restaurants = history.where(F.col("pos") == 1).select("camis", "pos")
+    return P.collect_history(P.nest_history(restaurants, history))
 
 
 def list_grade(spark, data_dir):

@@ -205,3 +205,8 @@ def test_only_long_histories_are_gathered_in_two_steps(spark, monkeypatch):
     assert {r.camis: (r.dba, r.violations) for r in nested.collect()} == want
     # Runs are dealt to a fixed number of tasks before any is put together, and short histories take one shuffle.
     assert plan.count("REPARTITION_BY_NUM") == 1 and plan.count("Exchange") == 3
+
+
+def test_histories_are_collected_without_folded_profiles(spark, sf0001):
+    files = jobs.collect_history(spark, sf0001).inputFiles()
+    assert files and all("/history/" in f for f in files)
