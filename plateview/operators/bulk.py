@@ -7,7 +7,7 @@ would be a cross product. Instead every request is reduced to an equi-join
 key and every profile emits the keys it satisfies:
 
 * the search part becomes ``term`` (null without a search), matched through
-  ZIP equality, neighbourhood codes, or the q-gram substring index;
+  ZIP equality, neighbourhood codes, or the q-grams of the searchable texts;
 * each facet is either absent or an exact value, so a request carries a
   presence ``mask`` and its facet values, with '' for an absent facet, and a
   candidate profile emits, for each mask in use with its term, its own values
@@ -111,13 +111,8 @@ def term_routes(terms: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     return routed.checkpoint(eager=True)
 
 
-def search_candidates(profiles: DataFrame, routes: DataFrame, index=None) -> DataFrame:
-    """Distinct ``(term, camis)`` for every term of ``term_routes`` and every profile its route finds.
-
-    ``index`` is the stored q-gram index of the profiles' searchable texts as
-    a pair ``(index[camis, gram], freq[gram, df])``; without one it is built on
-    the fly.
-    """
+def search_candidates(profiles: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct ``(term, camis)`` for every term of ``term_routes`` and every profile its route finds."""
     p = profiles.select("camis", "zipcode", "nta", *TEXT_FIELDS)
 
     zip_terms = routes.where(F.col("route") == "zip").select("term")
@@ -129,8 +124,7 @@ def search_candidates(profiles: DataFrame, routes: DataFrame, index=None) -> Dat
     )
 
     text_terms = routes.where(F.col("route") == "text").select("term")
-    grams, freq = index if index is not None else (None, None)
-    by_text = substring_matches(text_terms, profile_texts(p), "camis", index=grams, freq=freq)
+    by_text = substring_matches(text_terms, profile_texts(p), "camis")
 
     # Each term takes one route and each route yields distinct pairs.
     return by_zip.unionByName(by_nbh).unionByName(by_text)
@@ -189,10 +183,10 @@ def id_ranges(profiles: DataFrame, first: int = FIRST_RANGE) -> list[Column]:
     return [camis <= cuts[0], *between, camis.isNull() | (camis > cuts[-1])]
 
 
-def _lowest_ids(keys: DataFrame, profiles: DataFrame, routes: DataFrame, limit: int, index) -> DataFrame:
+def _lowest_ids(keys: DataFrame, profiles: DataFrame, routes: DataFrame, limit: int) -> DataFrame:
     """``(key, camis)``: the ``limit`` lowest ids among ``profiles`` that satisfy each of ``keys``."""
     facets = _facet_columns(profiles)
-    found = search_candidates(profiles, routes.join(keys.select("term").distinct(), "term", "left_semi"), index)
+    found = search_candidates(profiles, routes.join(keys.select("term").distinct(), "term", "left_semi"))
     searched = join_null_safe(found, facets, ["camis"])
     unsearched = facets.select(F.lit(None).cast("string").alias("term"), *facets.columns)
     expanded = _expand_keys(searched.unionByName(unsearched), keys).select("camis", *KEY)
@@ -205,15 +199,14 @@ def _numbered(found: DataFrame, limit: int) -> DataFrame:
     return found.withColumn("pos", F.row_number().over(per_key)).where(F.col("pos") <= limit)
 
 
-def lowest_ids(keys: DataFrame, profiles: DataFrame, routes: DataFrame, limit: int, index=None, first: int = FIRST_RANGE) -> DataFrame:
+def lowest_ids(keys: DataFrame, profiles: DataFrame, routes: DataFrame, limit: int, first: int = FIRST_RANGE) -> DataFrame:
     """``(key, camis, pos)``: the ``limit`` lowest ids of all profiles that satisfy each of ``keys``, numbered from 1.
 
     The results of each range of ids are stored, since they tell which keys go on to the next.
     """
     ranges, left, found = id_ranges(profiles, first), keys, None
     for within in ranges:
-        part = index and (index[0].where(within), index[1])
-        lowest = _lowest_ids(left, profiles.where(within), routes, limit, part)
+        lowest = _lowest_ids(left, profiles.where(within), routes, limit)
         if len(ranges) > 1:
             path = scratch_path(keys.sparkSession, "lowest-ids")
             lowest.write.parquet(path)
@@ -226,8 +219,7 @@ def lowest_ids(keys: DataFrame, profiles: DataFrame, routes: DataFrame, limit: i
 
 
 def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                         all_facets: bool = False, limit: int = DEFAULT_LIMIT,
-                         index=None) -> DataFrame:
+                         all_facets: bool = False, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Per request and result restaurant: ``request_id, pos, camis, list_grade`` and marker fields.
 
     ``pos`` is 1 for the lowest camis, null camis last; at most ``limit`` rows
@@ -237,7 +229,7 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
     routes = term_routes(keyed.select("term"), neighborhoods)
     # Written once, since the numbers may differ when they are computed again.
     keys = keyed.select(*KEY).distinct().withColumn("key", F.monotonically_increasing_id()).checkpoint(eager=True)
-    top = join_null_safe(lowest_ids(keys, profiles, routes, limit, index), _display_columns(profiles), ["camis"])
+    top = join_null_safe(lowest_ids(keys, profiles, routes, limit), _display_columns(profiles), ["camis"])
 
     req = join_null_safe(keyed.select("request_id", *KEY), keys, KEY).select("request_id", "key")
     return req.join(top, "key").select(
@@ -247,10 +239,9 @@ def list_request_results(requests: DataFrame, profiles: DataFrame, neighborhoods
 
 
 def answer_list_requests(requests: DataFrame, profiles: DataFrame, neighborhoods: DataFrame,
-                         all_facets: bool = False, limit: int = DEFAULT_LIMIT,
-                         index=None) -> DataFrame:
+                         all_facets: bool = False, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """``request_id, pos, camis, list_grade`` for every logged list request."""
-    return list_request_results(requests, profiles, neighborhoods, all_facets, limit, index).select(
+    return list_request_results(requests, profiles, neighborhoods, all_facets, limit).select(
         "request_id", "pos", "camis", "list_grade"
     )
 

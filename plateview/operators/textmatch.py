@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from plateview.session import broadcast_if_small
 
 GRAM_LENGTH = 3
+# Terms, which are short, that are sent to all executors at once.
+TERM_LIMIT = 1_000_000
 
 
 def grams(text: Column, n: int) -> Column:
@@ -61,13 +63,14 @@ def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRA
     per searchable field, already case-folded as the caller wants). Null texts
     never match. The key may be null; it is compared null-safely. ``index``
     is a prebuilt ``text_index`` of the same texts and ``freq`` its
-    ``gram_frequencies``, if they are stored.
+    ``gram_frequencies``, if they are stored. Without them the grams are made
+    where the texts are read, and each text is compared at once with the terms
+    that its grams find, so that only true matches are shuffled.
     """
     t = texts.where(F.col("text").isNotNull()).select(key, "text")
-    if index is None:
-        index = text_index(t, key, q)
+    here = t.withColumn("gram", F.explode(text_grams(F.col("text"), q)))
     if freq is None:
-        freq = gram_frequencies(index)
+        freq = gram_frequencies(here if index is None else index)
 
     probes = terms.select("term").distinct().select(
         "term", F.explode(term_grams(F.col("term"), q)).alias("gram")
@@ -78,9 +81,12 @@ def substring_matches(terms: DataFrame, texts: DataFrame, key: str, q: int = GRA
     chosen = rated.groupBy("term").agg(
         F.min_by("gram", F.struct("df", "gram")).alias("gram")
     )
+    # Terms are far fewer than grams of texts, which so stay where they are, however common their gram.
+    chosen = broadcast_if_small(chosen, TERM_LIMIT)
+    if index is None:
+        return here.join(chosen, "gram").where(F.col("text").contains(F.col("term"))).select("term", key).distinct()
     # One probe gram per term and distinct (key, gram) index rows: the pairs are unique.
-    # Terms are far fewer than index rows, which so stay where they are, however common their gram.
-    candidates = index.join(broadcast_if_small(chosen), "gram").select("term", key)
+    candidates = index.join(chosen, "gram").select("term", key)
     texts_r = t.withColumnRenamed(key, "_text_key")
     found = F.col(key).eqNullSafe(F.col("_text_key")) & F.col("text").contains(F.col("term"))
     return candidates.join(texts_r, found, "left_semi")

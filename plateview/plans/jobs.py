@@ -555,7 +555,6 @@ def answered_list_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         path = scratch_path(spark, "answered")
         bulk.list_request_results(
             list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
-            index=s.search_index(spark),
         ).write.parquet(path)
         _ANSWERED[key] = path
     return spark.read.parquet(path)
@@ -573,7 +572,7 @@ def answer_full_list_requests(spark, data_dir):
     s = store(spark, data_dir)
     return bulk.answer_list_requests(
         list_requests(spark, data_dir), s.profiles(spark), neighborhoods(spark, data_dir),
-        all_facets=True, index=s.search_index(spark),
+        all_facets=True,
     )
 
 

@@ -46,3 +46,11 @@ def test_the_index_stays_in_place_also_for_a_common_gram(spark):
         assert found.count() == 51
     finally:
         spark.conf.set(setting, before)
+
+
+def test_only_matches_leave_the_texts(spark):
+    texts = spark.createDataFrame([(i, f"AB{i}") for i in range(50)], "id long, text string")
+    found = substring_matches(spark.createDataFrame([("AB",), ("AB7",)], "term string"), texts, "id")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The terms are looked up where the grams are made; no second join brings the texts back.
+    assert found.count() == 51 and plan.count("Contains(text") == 1 and "LeftSemi" not in plan
